@@ -50,7 +50,7 @@ def missing_counts(df: DataFrame, cols, only_missing: bool = False) -> DataFrame
     return out.filter(F.col("missing") > 0) if only_missing else out
 
 
-def cardinality(df: DataFrame, cols, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def cardinality(df: DataFrame, cols, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """Distinct non-null values per column, exact or by HyperLogLog++ (deterministic, relative std ``rsd``)."""
     def distinct(c):
         return F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)
