@@ -8,6 +8,7 @@ one row of metrics per fit come back to the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ from panelspark.operators.preprocess import encoding_pipeline
 from panelspark.spec import DEFAULT_SPEC, MODEL_CATEGORICAL, MODEL_NUMERIC, TARGET, PanelSpec
 
 HASH_BUCKETS = 1_000_000
+# Independent fits (folds, candidates) submitted concurrently; each is still a distributed job.
+FIT_PARALLELISM = 8
+
+
+def run_parallel(tasks, parallelism: int = FIT_PARALLELISM) -> list:
+    """Run zero-argument callables from a thread pool, in order of results; Spark schedules their jobs
+    side by side, which keeps the executors busy while a sequential learner waits between iterations."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
 
 
 def key_uniform(keys, seed: int) -> Column:
@@ -96,11 +108,13 @@ def kfold_scores(rows: DataFrame, candidate: Candidate, keys, k: int = 5, seed:
                  numeric=MODEL_NUMERIC, categorical=MODEL_CATEGORICAL, label: str = TARGET) -> list[dict]:
     """R² of each of ``k`` hashed folds, fitting preprocessing and model on the other folds."""
     data = rows.filter(F.col(label).isNotNull()).withColumn("_fold", fold_of(keys, k, seed)).persist()
-    scores = []
-    for f in range(1, k + 1):
+
+    def one(f):
         model = fit_model(data.filter(F.col("_fold") != f), candidate, numeric, categorical, label)
         m = metrics_row(model.transform(data.filter(F.col("_fold") == f)), label)
-        scores.append({"fold": f, "n": m["n"], "r2": m["r2"]})
+        return {"fold": f, "n": m["n"], "r2": m["r2"]}
+
+    scores = run_parallel([lambda f=f: one(f) for f in range(1, k + 1)])
     data.unpersist()
     return scores
 
@@ -199,19 +213,27 @@ def select_model(rows: DataFrame, candidates, spec: PanelSpec = DEFAULT_SPEC, sp
     label = spec.value
     data = attach_period_numbers(rows.filter(F.col(label).isNotNull()), spec.time).persist()
     n_periods = data.select("_pno").distinct().count()
-    results = []
-    for fold, start, end in walk_forward_bounds(n_periods, splits):
+
+    def prepare(bounds):
+        fold, start, end = bounds
         train = data.filter(F.col("_pno") < start)
         test = data.filter((F.col("_pno") >= start) & (F.col("_pno") <= end))
         prep = encoding_pipeline(numeric, categorical).fit(train)
         enc_train = prep.transform(train).select("features", label).persist()
         enc_test = prep.transform(test).select("features", label).persist()
-        for cand in candidates:
-            model = fit_prepared(prep, enc_train, cand, label)
-            scored = model.stages[-1].transform(enc_test)
-            m = metrics_row(scored, label)
-            results.append({"model": cand.name, "fold": fold, "mae": m["mae"], "rmse": m["rmse"],
-                            "mape": m["mape_eps"], "n": m["n"]})
+        return fold, prep, enc_train, enc_test
+
+    folds = run_parallel([lambda b=b: prepare(b) for b in walk_forward_bounds(n_periods, splits)])
+
+    def evaluate(fold, prep, enc_train, enc_test, cand):
+        model = fit_prepared(prep, enc_train, cand, label)
+        m = metrics_row(model.stages[-1].transform(enc_test), label)
+        return {"model": cand.name, "fold": fold, "mae": m["mae"], "rmse": m["rmse"], "mape": m["mape_eps"],
+                "n": m["n"]}
+
+    tasks = [lambda f=f, c=c: evaluate(*f, c) for c in candidates for f in folds]
+    results = run_parallel(tasks)
+    for _, _, enc_train, enc_test in folds:
         enc_train.unpersist()
         enc_test.unpersist()
     data.unpersist()

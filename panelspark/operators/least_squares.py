@@ -20,6 +20,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.session import ship_package
+
 # Singular values below this fraction of the largest are treated as zero.
 RCOND = 1e-10
 
@@ -58,6 +60,7 @@ class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Def
             if gram is not None:
                 yield pd.DataFrame({"gram": [gram.ravel().tolist()], "xty": [xty.tolist()], "n": [n]})
 
+        ship_package(df.sparkSession)
         parts = rows.mapInPandas(partial, "gram array<double>, xty array<double>, n long").collect()
         if not parts:
             raise ValueError("no rows with a label to fit")

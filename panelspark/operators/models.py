@@ -26,8 +26,11 @@ from panelspark.operators.least_squares import LeastSquares
 from panelspark.operators.preprocess import encoding_stages, feature_names, helper_columns
 from panelspark.spec import MODEL_CATEGORICAL, MODEL_NUMERIC, TARGET
 
-# MLlib rejects trees deeper than 30; an "unlimited" depth maps to it.
+# MLlib rejects trees deeper than 30; an "unlimited" depth (0 or None) maps to it.
 MAX_TREE_DEPTH = 30
+# Forest depth when none is given: deep enough for monthly panels, and it keeps the per-level
+# node statistics (trees x nodes x features x bins) small enough for a few passes per level.
+DEFAULT_FOREST_DEPTH = 8
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ def default_candidates(trees: int = 300) -> list[Candidate]:
         Candidate("ridge", {"alpha": 1.0}),
         Candidate("lasso", {"alpha": 0.001}),
         Candidate("elastic_net", {"alpha": 0.001, "l1_ratio": 0.5}),
-        Candidate("random_forest", {"trees": trees, "depth": 12, "max_features": "sqrt", "seed": 42}),
+        Candidate("random_forest", {"trees": trees, "depth": DEFAULT_FOREST_DEPTH, "max_features": "sqrt",
+                                    "seed": 42}),
         Candidate("gradient_boosting", {"trees": trees, "rate": 0.1, "depth": 3, "max_features": "all",
                                         "seed": 42}),
     ]
@@ -76,8 +80,8 @@ def regressor(candidate: Candidate, n: int, sd_y: float, label: str = TARGET):
         return LinearRegression(regParam=reg, elasticNetParam=(a * rho / reg) if reg > 0 else 0.0,
                                 standardization=False, maxIter=p.get("max_iter", 10000), tol=1e-12, **common)
     if candidate.name == "random_forest":
-        depth = p.get("depth", 12)
-        return RandomForestRegressor(numTrees=p.get("trees", 200),
+        depth = p.get("depth", DEFAULT_FOREST_DEPTH)
+        return RandomForestRegressor(numTrees=p.get("trees", 200), maxMemoryInMB=1024,
                                      maxDepth=MAX_TREE_DEPTH if not depth else min(depth, MAX_TREE_DEPTH),
                                      featureSubsetStrategy=p.get("max_features", "sqrt"),
                                      seed=p.get("seed", 42), subsamplingRate=1.0, bootstrap=True, **common)

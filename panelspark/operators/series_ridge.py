@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.session import ship_package
 from panelspark.spec import DEFAULT_SPEC, PanelSpec
 
 # Features of the per-series ridge baseline, in model order.
@@ -86,4 +87,5 @@ def ridge_baseline_forecast(rows: DataFrame, alpha: float = 1.0, holdout: int =
     refit on all complete rows and forecast ``horizon`` months, feeding predictions back as history."""
     cols = [*spec.keys, spec.time, spec.value, *RIDGE_FEATURES]
     data = rows.select(*[F.col(c).cast("double").alias(c) if c in RIDGE_FEATURES else F.col(c) for c in cols])
+    ship_package(rows.sparkSession)
     return data.groupBy(*spec.keys).applyInPandas(_per_series(alpha, holdout, horizon), RESULT_SCHEMA)

@@ -9,7 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from panelspark.operators import evaluation as ev
-from panelspark.operators.models import Candidate, coefficient_ranking, default_candidates, fit_model, score
+from panelspark.operators.models import (DEFAULT_FOREST_DEPTH, Candidate, coefficient_ranking, default_candidates,
+                                        fit_model, score)
 from panelspark.operators.preprocess import ModeImputer, NumericPreparer, encoding_pipeline
 from panelspark.operators.profile import histogram
 from panelspark.plans.panel_sql import PANEL_CTE
@@ -102,7 +103,7 @@ def fit_elastic_net_job(spark, data_dir, alpha=0.001, l1_ratio=0.5):
     return _fitted_values(spark, data_dir, Candidate("elastic_net", {"alpha": alpha, "l1_ratio": l1_ratio}))
 
 
-def fit_random_forest_job(spark, data_dir, trees=200, depth=12, max_features="sqrt"):
+def fit_random_forest_job(spark, data_dir, trees=200, depth=DEFAULT_FOREST_DEPTH, max_features="sqrt"):
     return _fitted_values(spark, data_dir, Candidate("random_forest", {
         "trees": trees, "depth": depth, "max_features": max_features, "seed": 42}))
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from panelspark.session import ship_package
+
 CELLS_SCHEMA = ("geo string, geo_label string, resid string, resid_label string, sector string, "
                 "sector_label string, unit string, unit_label string, freq string, period string, value double, "
                 "loaded_at timestamp")
@@ -71,6 +73,7 @@ def cells_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.pa
 def start_totals(spark: SparkSession, source_dir: str, output: str, file_pattern: str = "*.parquet",
                  files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume, from ``output``/checkpoint) the streaming totals query."""
+    ship_package(spark)
     counts = cells_stream(spark, source_dir, file_pattern, files_per_trigger) \
         .filter(F.col("unit") == "NR").select("geo", "period", "resid", "sector", "loaded_at", "value")
     totals = counts.groupBy("geo", "period").applyInPandasWithState(
