@@ -273,3 +273,31 @@ def correlation_leaderboard(grouped: DataFrame, target: str) -> DataFrame:
                                                 F.count("corr").alias("groups"))
     w = Window.orderBy(F.col("mean_corr").desc_nulls_last(), F.col("feature"))
     return board.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def drop_constant_columns(df: DataFrame, keep=()) -> DataFrame:
+    """Drop string columns with at most one distinct non-null value, except those in ``keep``.
+
+    One aggregation decides for every column (``min < max`` means at least two values).
+    Series keys and their labels belong in ``keep``, so a one-unit panel keeps its keys.
+    """
+    candidates = [f.name for f in df.schema.fields if f.dataType.typeName() == "string" and f.name not in keep]
+    if not candidates:
+        return df
+    varied = df.agg(*[(F.min(c) < F.max(c)).alias(c) for c in candidates]).first().asDict()
+    return df.drop(*[c for c in candidates if not varied[c]])
+
+
+def feature_roles(df: DataFrame, target: str) -> dict:
+    """Split the columns other than the target into numeric and categorical (string or boolean) features;
+    dates and timestamps are left out."""
+    numeric, categorical = [], []
+    for f in df.schema.fields:
+        t = f.dataType.typeName()
+        if f.name == target or t in ("date", "timestamp", "timestamp_ntz"):
+            continue
+        if t in ("string", "boolean"):
+            categorical.append(f.name)
+        elif t in ("byte", "short", "integer", "long", "float", "double", "decimal"):
+            numeric.append(f.name)
+    return {"numeric": numeric, "categorical": categorical}
