@@ -317,3 +317,9 @@ SELECT 'lag_12' AS x, regr_count(value, lag_12)::BIGINT AS n,
             / (regr_sxx(value, lag_12) * regr_syy(value, lag_12)) END::DOUBLE AS r2
 FROM panel
 """
+
+
+def drop_constant_columns_job(spark, data_dir):
+    """The panel without string columns that hold a single value; keys and their labels always stay."""
+    keep = ("resid", "resid_label", "sector", "sector_label", "geo", "geo_label")
+    return profile.drop_constant_columns(panel(spark, data_dir), keep=keep)

@@ -16,7 +16,8 @@ def cells_stream_totals_job(spark, data_dir, output: str | None = None):
 CELLS_STREAM_TOTALS_SQL = """
 WITH c AS (SELECT geo, resid, sector, unit, period,
   CASE WHEN isnan(value) THEN NULL ELSE value END AS v, loaded_at FROM stay_cells),
-cur AS (SELECT geo, resid, sector, period, arg_max(v, (loaded_at, coalesce(v, -1e308), v IS NOT NULL)) AS v
+cur AS (SELECT geo, resid, sector, period,
+               arg_max({'v': v}, (loaded_at, v IS NOT NULL, coalesce(v, 0))).v AS v
         FROM c WHERE unit = 'NR' GROUP BY geo, resid, sector, period)
 SELECT geo, period, coalesce(sum(v), 0)::DOUBLE AS total, count(v)::BIGINT AS cells FROM cur GROUP BY geo, period
 """
