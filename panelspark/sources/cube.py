@@ -41,7 +41,8 @@ def _category_codes(p: Column, dim: Column) -> Column:
 
 def _category_count(p: Column, dim: Column) -> Column:
     cat = p["dimension"][dim]["category"]
-    return F.coalesce(F.size(cat["index"]), F.size(cat["label"]))
+    return F.when(cat["index"].isNotNull(), F.size(cat["index"])).when(cat["label"].isNotNull(),
+                                                                       F.size(cat["label"]))
 
 
 def validate_documents(docs: DataFrame) -> DataFrame:
