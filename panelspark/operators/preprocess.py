@@ -17,6 +17,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.quantiles import quantile_rows
 from panelspark.spec import MODEL_CATEGORICAL, MODEL_NUMERIC
 
 NUM_SUFFIX = "__num"
@@ -45,7 +46,7 @@ class NumericPreparer(Estimator, HasInputCols, _HasStats, DefaultParamsReadable,
 
     def _fit(self, df: DataFrame) -> "NumericPreparerModel":
         cols = self.getInputCols()
-        med = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first().asDict()
+        med = {c: q[0] for c, q in quantile_rows(df, cols, (0.5,)).items()}
         imputed = [F.coalesce(F.col(c).cast("double"), F.lit(med[c])) if med[c] is not None
                    else F.col(c).cast("double") for c in cols]
         mom = df.agg(*[F.struct(F.avg(e), F.stddev_pop(e)).alias(c) for c, e in zip(cols, imputed)]).first()

@@ -2,9 +2,9 @@
 
 Each report is one aggregation pass: many per-column aggregates are computed in a single
 ``agg`` (partial aggregation on every task, one small merge), then unpivoted into one row
-per column with ``inline``. Exact quantiles use ``percentile``, whose buffer holds the
-distinct values of a group; ``approx=True`` switches to ``percentile_approx`` for very
-large panels.
+per column with ``inline``. Exact quantiles come from a distributed selection
+(``operators.quantiles``) that never gathers a column into one task; ``approx=True``
+switches to ``percentile_approx``, one pass with bounded rank error.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.stats import adjusted_skewness, plain_skewness, round_half_even, safe_corr
+from panelspark.operators.quantiles import exact_quantiles
 
 
 def _quartiles(c: Column, approx: bool = False, accuracy: int = 100000) -> Column:
@@ -27,17 +28,29 @@ def _unpivot(agg_row: DataFrame, n: int) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols, approx: bool = False) -> DataFrame:
-    """Per column: count, mean, sample std (NULL below 2 values), min, interpolated quartiles, max."""
+    """Per column: count, mean, sample std (NULL below 2 values), min, interpolated quartiles, max.
+
+    Moments come from one aggregation; exact quartiles from the distributed selection of
+    ``exact_quantiles`` (``approx=True``: ``percentile_approx`` in the same aggregation).
+    """
     structs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = _quartiles(x, approx)
+        extra = []
+        if approx:
+            q = _quartiles(x, True)
+            extra = [q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3")]
         structs.append(F.struct(
             F.lit(c).alias("column"), F.count(x).alias("count"), F.avg(x).alias("mean"),
             F.when(F.count(x) >= 2, F.stddev_samp(x)).alias("std"), F.min(x).alias("min"),
-            q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"), F.max(x).alias("max"),
-        ).alias(f"_s{i}"))
-    return _unpivot(df.agg(*structs), len(cols))
+            F.max(x).alias("max"), *extra).alias(f"_s{i}"))
+    moments = _unpivot(df.agg(*structs), len(cols))
+    order = ["column", "count", "mean", "std", "min", "q1", "median", "q3", "max"]
+    if approx:
+        return moments.select(*order)
+    q = exact_quantiles(df, cols, (0.25, 0.5, 0.75))
+    q = q.select("column", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    return moments.join(q, "column", "left").select(*order)
 
 
 def missing_counts(df: DataFrame, cols, only_missing: bool = False) -> DataFrame:
@@ -182,10 +195,13 @@ def box_stats(df: DataFrame, value: str, by: str, approx: bool = False) -> DataF
     rows = df.select(F.col(value).cast("double").alias("v"),
                      F.explode(F.array(F.col(by).cast("string"), F.lit("all"))).alias("grp")) \
              .filter(F.col("grp").isNotNull())
-    q = _quartiles(F.col("v"), approx)
-    stats = rows.groupBy("grp").agg(F.count("v").alias("n"), q.alias("q"))
-    stats = stats.select("grp", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                         F.col("q")[2].alias("q3"))
+    counts = rows.groupBy("grp").agg(F.count("v").alias("n"))
+    if approx:
+        q = rows.groupBy("grp").agg(_quartiles(F.col("v"), True).alias("q"))
+    else:
+        q = exact_quantiles(rows, ["v"], (0.25, 0.5, 0.75), groups=["grp"]).select("grp", "q")
+    stats = counts.join(q, "grp", "left").select(
+        "grp", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     stats = stats.withColumn("lo", F.col("q1") - 1.5 * iqr).withColumn("hi", F.col("q3") + 1.5 * iqr)
     v = F.col("v")

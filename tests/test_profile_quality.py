@@ -127,3 +127,19 @@ def test_mixed_skew_takes_log_for_non_negative_columns(spark):
     assert out[1]["a"] == math.log1p(3.0) and out[3]["a"] is None
     b = np.array([r["b"] for r in out])
     assert abs(b.mean()) < 1e-9 and abs(b.std() - 1.0) < 1e-9
+
+
+def test_exact_quantiles_with_narrowing_rounds_and_ties(spark):
+    from panelspark.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.lognormal(0, 2, 3000), np.zeros(2000), rng.integers(0, 5, 1000).astype(float)])
+    groups = rng.integers(0, 3, len(x)).astype(str)
+    df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, x)], "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    for max_bracket in (50, 100_000):
+        rows = exact_quantiles(df, ["x"], probs, groups=["g"], max_bracket=max_bracket).collect()
+        assert len(rows) == 3
+        for r in rows:
+            want = np.quantile(x[groups == r["g"]], probs)
+            assert np.array_equal(np.array(r["q"]), want)
