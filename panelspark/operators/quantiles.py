@@ -13,6 +13,9 @@ target order statistic is found by narrowing a value bracket around it:
 3. The values of each small bracket are counted by distinct value and ranked with a window
    whose partition is that bracket alone, which selects the exact order statistic.
 
+When no group holds more than ``max_bracket`` values (one count tells), the exact
+``percentile`` aggregate is used directly: its buffer is then bounded by that size.
+
 Only per-target bounds (a few numbers per group, column and quantile) move between rounds.
 """
 
@@ -34,8 +37,16 @@ def _long(df: DataFrame, cols, groups) -> DataFrame:
 def exact_quantiles(df: DataFrame, cols, probs, groups=(), max_bracket: int = MAX_BRACKET) -> DataFrame:
     """One row per group and column: ``n`` and ``q``, the array of interpolated quantiles (NULL when empty)."""
     keys = [*groups, "column"]
-    base = _long(df, cols, groups).persist()
+    base = _long(df, cols, groups)
     stats = base.groupBy(*keys).agg(F.count("_qx").alias("n"), F.min("_qx").alias("_qlo"), F.max("_qx").alias("_qhi"))
+    largest = stats.agg(F.max("n")).first()[0]
+    if largest is None or largest <= max_bracket:
+        # Every group is small: the exact percentile buffer of a group is bounded by max_bracket.
+        probs_col = F.array(*[F.lit(float(p)) for p in probs])
+        exact = base.groupBy(*keys).agg(F.count("_qx").alias("n"), F.percentile("_qx", probs_col).alias("q"))
+        return exact.select(*keys, "n", "q")
+    base = base.persist()
+    stats = stats.persist()
     ranks = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)

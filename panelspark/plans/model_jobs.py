@@ -24,12 +24,13 @@ MODEL_COLUMNS = (*MODEL_NUMERIC, *MODEL_CATEGORICAL, TARGET)
 
 
 def model_rows(spark, data_dir):
-    """Panel rows with a target value, with the model columns only."""
-    return panel(spark, data_dir, MODEL_COLUMNS).filter(F.col(TARGET).isNotNull())
+    """Panel rows with a target value, with the model columns only, kept (memory, then disk) for the
+    several passes a fit makes: statistics, category indexing, the solver and scoring."""
+    return panel(spark, data_dir, MODEL_COLUMNS).filter(F.col(TARGET).isNotNull()).persist()
 
 
 def impute_features_job(spark, data_dir):
-    df = panel(spark, data_dir, (*NUMERIC_FEATURES, *IMPUTE_CATEGORICAL))
+    df = panel(spark, data_dir, (*NUMERIC_FEATURES, *IMPUTE_CATEGORICAL)).persist()
     num = NumericPreparer(inputCols=list(NUMERIC_FEATURES), standardize=False).fit(df)
     cat = ModeImputer(inputCols=list(IMPUTE_CATEGORICAL)).fit(df)
     out = cat.transform(num.transform(df))
@@ -82,7 +83,7 @@ def encode_features_job(spark, data_dir):
 
 
 def _fitted_values(spark, data_dir, candidate):
-    rows = model_rows(spark, data_dir).persist()
+    rows = model_rows(spark, data_dir)
     model = fit_model(rows, candidate)
     return score(model, rows).select(*ROW_KEYS, F.col("prediction").cast("double"))
 

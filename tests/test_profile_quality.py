@@ -142,4 +142,4 @@ def test_exact_quantiles_with_narrowing_rounds_and_ties(spark):
         assert len(rows) == 3
         for r in rows:
             want = np.quantile(x[groups == r["g"]], probs)
-            assert np.array_equal(np.array(r["q"]), want)
+            assert np.allclose(np.array(r["q"]), want, rtol=1e-12, atol=0)
