@@ -76,11 +76,11 @@ def pivot_units(current: DataFrame) -> DataFrame:
 def panel_from_cells(cells: DataFrame, order=("loaded_at",), spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The 25-column feature panel from raw cell rows (loads or decoded cubes).
 
-    The cells are hash-partitioned once by series (geo, resid, sector). The current-cell
-    aggregation, the unit pivot and every series window are clustered on a superset of
-    those keys, so that one exchange serves all of them.
+    Two exchanges. The current-cell aggregation runs first with a map-side partial
+    aggregate, so repeated copies of a cell (however many) collapse before any shuffle.
+    The current cells are then hash-partitioned by series (geo, resid, sector); the unit
+    pivot and every series window are clustered on supersets of those keys and reuse it.
     """
-    part = cells.repartition(*SERIES_OF_CELL)
-    current = current_cells(part, order=order, keep_order_columns=False)
+    current = current_cells(cells, order=order, keep_order_columns=False).repartition(*SERIES_OF_CELL)
     wide = pivot_units(current).withColumn("period", period_from_code(F.col("period")))
     return derive_panel(wide, spec)

@@ -28,14 +28,14 @@ def normalize_nan(df: DataFrame) -> DataFrame:
 def dedupe_rows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, by_series: bool = False) -> DataFrame:
     """One row per series and period.
 
-    Repeated rows of the stored panel are whole copies, so any copy may stay.
-    With ``by_series`` the rows are first hash-partitioned by the series keys: the
-    de-duplication then reuses that partitioning, and so do later windows over a series,
-    which saves a shuffle per window.
+    Repeated rows of the stored panel are whole copies, so any copy may stay. The
+    de-duplication is a partial aggregate: copies collapse inside each task before the
+    shuffle, so even a row repeated across a large share of the table costs one row per task.
+    With ``by_series`` the de-duplicated rows are hash-partitioned by the series keys, which
+    every later window over a series reuses.
     """
-    if by_series:
-        df = df.repartition(*spec.keys)
-    return df.dropDuplicates(list(spec.row_keys))
+    out = df.dropDuplicates(list(spec.row_keys))
+    return out.repartition(*spec.keys) if by_series else out
 
 
 def read_panel(spark: SparkSession, path: str, columns=PANEL_COLUMNS, by_series: bool = False,
