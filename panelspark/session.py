@@ -46,24 +46,19 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers (once per SparkContext).
 
     Operators that run Python on executors (Arrow-batched pandas functions) unpickle
-    references to this package there. The package is zipped on the driver and distributed
-    with ``addPyFile``, as ``--py-files`` would; an installed copy on the executors also works.
+    references to this package there. The package folder is distributed with
+    ``addFile(recursive=True)``; Python workers put the distributed-files folder on their
+    import path, so nothing has to be installed. An installed copy on the executors works too.
     """
     import os
-    import tempfile
-    import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_panelspark_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="panelspark-pyfiles-")
-    archive = os.path.join(folder, "panelspark.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    z.write(full, os.path.join("panelspark", os.path.relpath(full, package_dir)))
-    sc.addPyFile(archive)
+    try:
+        sc.addFile(package_dir, recursive=True)
+    except Exception as err:
+        if "already" not in str(err).lower():
+            raise
     sc._panelspark_shipped = True
