@@ -76,11 +76,15 @@ def pivot_units(current: DataFrame) -> DataFrame:
 def panel_from_cells(cells: DataFrame, order=("loaded_at",), spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The 25-column feature panel from raw cell rows (loads or decoded cubes).
 
-    Two exchanges. The current-cell aggregation runs first with a map-side partial
-    aggregate, so repeated copies of a cell (however many) collapse before any shuffle.
-    The current cells are then hash-partitioned by series (geo, resid, sector); the unit
-    pivot and every series window are clustered on supersets of those keys and reuse it.
+    Two exchanges. First, rows equal in cell, labels and order columns collapse to their
+    greatest non-null value in a hash aggregate with a map-side partial step, so repeated
+    copies of a cell (however many) shrink before any shuffle. The reduced rows are then
+    hash-partitioned by series (geo, resid, sector); the current-cell choice, the unit pivot
+    and every series window are clustered on supersets of those keys and reuse it.
     """
-    current = current_cells(cells, order=order, keep_order_columns=False).repartition(*SERIES_OF_CELL)
+    labels = [c for c in CELL_LABELS if c in cells.columns]
+    reduced = (cells.withColumn("value", nan_to_null(F.col("value")))
+               .groupBy(*CELL_KEYS, *labels, *order).agg(F.max("value").alias("value")))
+    current = current_cells(reduced.repartition(*SERIES_OF_CELL), order=order, keep_order_columns=False)
     wide = pivot_units(current).withColumn("period", period_from_code(F.col("period")))
     return derive_panel(wide, spec)

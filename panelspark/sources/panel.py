@@ -28,13 +28,14 @@ def normalize_nan(df: DataFrame) -> DataFrame:
 def dedupe_rows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, by_series: bool = False) -> DataFrame:
     """One row per series and period.
 
-    Repeated rows of the stored panel are whole copies, so any copy may stay. The
-    de-duplication is a partial aggregate: copies collapse inside each task before the
+    Repeated rows of the stored panel are whole copies (rows equal in the row key are equal
+    in every column), so a distinct over the selected columns keeps one of each. It is a
+    hash aggregate with a map-side partial step: copies collapse inside each task before the
     shuffle, so even a row repeated across a large share of the table costs one row per task.
     With ``by_series`` the de-duplicated rows are hash-partitioned by the series keys, which
     every later window over a series reuses.
     """
-    out = df.dropDuplicates(list(spec.row_keys))
+    out = df.distinct()
     return out.repartition(*spec.keys) if by_series else out
 
 
