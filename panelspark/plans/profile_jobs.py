@@ -204,7 +204,9 @@ def correlation_export_job(spark, data_dir, resid="all", sector="all", geo="all"
     matrix.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     schema = "feature string, " + ", ".join(f"{c} double" for c in CORRELATION_COLUMNS)
     back = spark.read.option("header", True).schema(schema).csv(path)
-    if back.exceptAll(matrix).count() or matrix.exceptAll(back).count():
+    differs = back.exceptAll(matrix).count() or matrix.exceptAll(back).count()
+    matrix.unpersist()
+    if differs:
         raise RuntimeError(f"correlation CSV at {path} does not read back to the computed matrix")
     return back
 
