@@ -11,8 +11,6 @@ Progress and state live in the checkpoint folder, so a stopped query resumes whe
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,13 +43,12 @@ def update_month(key, batches, state):
     cells = {}
     if state.exists:
         r, s, at, v = state.get
-        for i in range(len(r)):
-            cells[(r[i], s[i])] = (at[i], v[i])
+        cells = {(a, b): (c, d) for a, b, c, d in zip(r, s, at, v)}
     for pdf in batches:
-        at = pdf["loaded_at"].astype("int64") // 1000
-        for resid, sector, t, value in zip(pdf["resid"], pdf["sector"], at, pdf["value"]):
-            value = None if value is None or (isinstance(value, float) and math.isnan(value)) else float(value)
-            new = (int(t), value)
+        loaded = pdf["loaded_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+        values = [None if x != x else x for x in pdf["value"].tolist()]
+        for resid, sector, t, value in zip(pdf["resid"].tolist(), pdf["sector"].tolist(), loaded, values):
+            new = (t, value)
             if _better(new, cells.get((resid, sector))):
                 cells[(resid, sector)] = new
     keys = sorted(cells)
@@ -59,7 +56,7 @@ def update_month(key, batches, state):
                   [cells[k][1] for k in keys]))
     present = [v for _, v in cells.values() if v is not None]
     yield pd.DataFrame({"geo": [key[0]], "period": [key[1]], "total": [float(sum(present))],
-                        "cells": [len(present)]})
+                        "cells": [len(present)]}, copy=False)
 
 
 def cells_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",
