@@ -15,10 +15,9 @@ from panelspark.operators.preprocess import ModeImputer, NumericPreparer, encodi
 from panelspark.operators.profile import histogram
 from panelspark.plans.panel_sql import PANEL_CTE
 from panelspark.plans.profile_jobs import panel
-from panelspark.session import job_output, stable_output
+from panelspark.session import stable_output
 from panelspark.sources.panel import table_path
-from panelspark.spec import (IMPUTE_CATEGORICAL, MODEL_CATEGORICAL, MODEL_NUMERIC, NUMERIC_FEATURES, ROW_KEYS,
-                             SERIES_KEYS, TARGET)
+from panelspark.spec import IMPUTE_CATEGORICAL, MODEL_CATEGORICAL, MODEL_NUMERIC, NUMERIC_FEATURES, ROW_KEYS, TARGET
 
 MODEL_COLUMNS = (*MODEL_NUMERIC, *MODEL_CATEGORICAL, TARGET)
 
