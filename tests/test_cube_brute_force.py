@@ -95,3 +95,39 @@ def test_ingest_matches_python_decoder(spark, data_root, folder):
     got = sorted(tuple(sorted(r.asDict().items())) for r in cells.select(*cols).collect())
     assert {r["doc_id"] for r in quarantine.collect()} == rejected
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cube_to_panel_matches_python_cells_and_sql_features(spark, data_root, folder, tmp_path):
+    import duckdb
+    import pandas as pd
+
+    from panelspark.plans.ingest_jobs import PANEL_BUILD_SQL, cube_to_panel_job
+    from tests.oracle import frames_equal
+
+    docs = spark.read.parquet(os.path.join(data_root, folder, "cube_docs.parquet")).collect()
+    best = {}
+    for r in docs:
+        d = _valid(r["body"])
+        if d is None:
+            continue
+        key = (r["dataset"], r["request"])
+        rank = (r["fetched_at"], r["doc_id"])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r["doc_id"], d)
+    cells = []
+    for (fetched_at, doc_id), _, d in best.values():
+        for c in _decode(doc_id, d):
+            c.update(unit_label=None, fetched_at=fetched_at)
+            cells.append(c)
+    frame = pd.DataFrame(cells)
+    con = duckdb.connect()
+    con.register("decoded", frame)
+    # A cell held by several kept documents takes the later fetch, then the larger doc_id.
+    con.execute("CREATE VIEW stay_cells AS SELECT geo, geo_label, resid, resid_label, sector, sector_label, unit, "
+                "unit_label, period, value, fetched_at AS loaded_at, doc_id FROM decoded")
+    sql = PANEL_BUILD_SQL.replace("(loaded_at, v IS NOT NULL, coalesce(v, 0))", "(loaded_at, doc_id)")
+    want = con.sql(sql).df()
+    got = cube_to_panel_job(spark, os.path.join(data_root, folder), output=str(tmp_path / "out")).toPandas()
+    problems = frames_equal(got, want, ["resid", "sector", "geo", "period"], rel=1e-9, abs_tol=1e-9)
+    assert not problems, problems
