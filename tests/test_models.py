@@ -154,3 +154,24 @@ def test_next_step_features_and_recursive_forecast(spark):
     assert [r["period"] for r in out] == [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
     longer = fc.recursive_forecast(HalfLagHalfMean(), hist, 5, checkpoint_every=2).orderBy("step").collect()
     assert [r["prediction"] for r in longer[:3]] == [r["prediction"] for r in out]
+
+
+def test_recursive_forecast_matches_a_python_recursion_on_every_series(spark, sf_small):
+    from panelspark.plans.profile_jobs import panel
+
+    rows = panel(spark, sf_small, ("resid_label", "sector_label", "geo_label", "value", "shock"))
+    out = fc.recursive_forecast(HalfLagHalfMean(), rows, 6, checkpoint_every=4).collect()
+    history = {}
+    for r in rows.filter(F.col("value").isNotNull()).orderBy("period").collect():
+        history.setdefault((r["resid"], r["sector"], r["geo"]), []).append(r["value"])
+    want = {}
+    for key, values in history.items():
+        vals = list(values)
+        for step in range(1, 7):
+            tail3 = vals[-3:]
+            pred = 0.5 * vals[-1] + 0.5 * sum(tail3) / len(tail3)
+            vals.append(pred)
+            want[(*key, step)] = pred
+    got = {(r["resid"], r["sector"], r["geo"], r["step"]): r["prediction"] for r in out}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
