@@ -30,3 +30,28 @@ def test_isolation_forest_is_reproducible(spark, sf_small):
     flagged = sum(1 for _, o in a.values() if o)
     scored = sum(1 for s, _ in a.values() if s is not None)
     assert 0 < flagged <= 0.06 * scored
+
+
+def test_approximate_fences_only_move_rows_between_fences(spark, sf_small):
+    from panelspark.operators.outliers import iqr_fences
+    from panelspark.spec import OUTLIER_COLUMNS
+
+    df = panel(spark, sf_small, OUTLIER_COLUMNS).persist()
+    exact = iqr_fences(df, OUTLIER_COLUMNS)
+    approx = iqr_fences(df, OUTLIER_COLUMNS, approx=True)
+
+    def flags(fences):
+        out = {}
+        for r in df.collect():
+            out[tuple(r[k] for k in KEYS)] = any(
+                r[c] is not None and (r[c] < lo or r[c] > hi) for c, (lo, hi) in fences.items())
+        return out
+
+    a, b = flags(exact), flags(approx)
+    rows = {tuple(r[k] for k in KEYS): r for r in df.collect()}
+    for key in a:
+        if a[key] != b[key]:
+            r = rows[key]
+            assert any(r[c] is not None and (min(exact[c][0], approx[c][0]) <= r[c] <= max(exact[c][0], approx[c][0])
+                                             or min(exact[c][1], approx[c][1]) <= r[c] <= max(exact[c][1], approx[c][1]))
+                       for c in OUTLIER_COLUMNS)
