@@ -16,6 +16,7 @@ DIRECTION_FEATURES = ("ret", "mean_3", "mean_12")
 
 
 def direction_pipeline(trees: int = 100, seed: int = 42) -> Pipeline:
+    """Assembler and seeded random-forest classifier over the direction features."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(DIRECTION_FEATURES), outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, seed=seed),

@@ -88,6 +88,7 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str, by=(), p: int
 
 
 def metrics_row(scored: DataFrame, actual: str = TARGET, predicted: str = "prediction", p: int | None = None) -> dict:
+    """The metrics of one scored table as a dict (one aggregation)."""
     return scored.agg(*metric_aggregates(actual, predicted, p)).first().asDict()
 
 
@@ -120,6 +121,7 @@ def kfold_scores(rows: DataFrame, candidate: Candidate, keys, k: int = 5, seed:
 
 
 def mean_std(values, sample: bool) -> tuple[float | None, float | None]:
+    """Mean and population (or sample) deviation of non-null values."""
     vals = [v for v in values if v is not None]
     if not vals:
         return None, None
@@ -167,6 +169,7 @@ def walk_forward_folds(rows: DataFrame, splits: int = 5, time: str = "period") -
 
 
 def attach_period_numbers(rows: DataFrame, time: str = "period") -> DataFrame:
+    """Add ``_pno``, the number of the row's period among all distinct periods."""
     return rows.join(F.broadcast(period_numbers(rows, time)), time)
 
 

@@ -15,6 +15,7 @@ from panelspark.spec import DEFAULT_SPEC, PANEL_COLUMNS, REQUIRED_CUBE_COLUMNS,
 
 
 def series_window(spec: PanelSpec = DEFAULT_SPEC):
+    """A window over one series in period order."""
     return Window.partitionBy(*spec.keys).orderBy(spec.time)
 
 

@@ -58,6 +58,7 @@ def default_candidates(trees: int = 300) -> list[Candidate]:
 
 
 def label_std(df: DataFrame, label: str = TARGET) -> tuple[int, float]:
+    """Row count and population deviation of the label."""
     row = df.agg(F.count(label).alias("n"), F.stddev_pop(label).alias("sd")).first()
     return row["n"], (row["sd"] or 0.0)
 

@@ -137,6 +137,7 @@ def encoding_stages(numeric=MODEL_NUMERIC, categorical=MODEL_CATEGORICAL, featur
 
 
 def encoding_pipeline(numeric=MODEL_NUMERIC, categorical=MODEL_CATEGORICAL) -> Pipeline:
+    """The unfitted encoding stages as one pipeline."""
     return Pipeline(stages=encoding_stages(numeric, categorical))
 
 

@@ -20,6 +20,7 @@ HISTORY_COLUMNS = ("resid_label", "sector_label", "geo_label", "value", "shock")
 
 
 def future_periods_job(spark, data_dir, horizon=12):
+    """The next ``horizon`` month starts after each series' own last period with a value."""
     return fc.future_periods(panel(spark, data_dir, ("value",)), horizon)
 
 
@@ -32,6 +33,7 @@ FROM l, range(1, 13) t(s)
 
 
 def next_step_features_job(spark, data_dir):
+    """The feature row of the month after each series' last value, as the recursive forecast builds it."""
     state = fc.forecast_state(panel(spark, data_dir, HISTORY_COLUMNS))
     return fc.next_step_features(state).select(*fc.NEXT_STEP_COLUMNS)
 
@@ -75,6 +77,7 @@ def recursive_forecast_job(spark, data_dir, horizon=12, model_path=None, output=
 
 
 def forecast_report_job(spark, data_dir, resid="all", sector="all", geo="all", horizon=12, model_path=None):
+    """Recent history and rounded forecasts of the selected series in one table, tagged by type."""
     model = _model(spark, data_dir, model_path)
     rows = slice_panel(panel(spark, data_dir, HISTORY_COLUMNS), resid=resid, sector=sector, geo=geo)
     ahead = fc.recursive_forecast(model, rows, horizon)
@@ -82,11 +85,14 @@ def forecast_report_job(spark, data_dir, resid="all", sector="all", geo="all", h
 
 
 def ridge_baseline_forecast_job(spark, data_dir, alpha=1.0, holdout=12, horizon=3):
+    """Per series: unscaled ridge on all but the last twelve complete rows, their MAE and MAPE,
+    and a three-month forecast."""
     rows = panel(spark, data_dir, ("value", *RIDGE_FEATURES), by_series=True)
     return ridge_baseline_forecast(rows, alpha, holdout, horizon)
 
 
 def direction_features_job(spark, data_dir):
+    """Per-series return, full-window 3- and 12-month means and the next-month rise label."""
     rows = panel(spark, data_dir, ("value",), by_series=True)
     return direction_features(rows).select(*ROW_KEYS, "ret", "mean_3", "mean_12", F.col("label").cast("int"))
 
@@ -111,12 +117,14 @@ FROM l WHERE ret IS NOT NULL AND mean_3 IS NOT NULL AND mean_12 IS NOT NULL
 
 
 def direction_classifier_job(spark, data_dir, trees=100, seed=42):
+    """Accuracy of a seeded random-forest direction classifier on the last fifth of every series."""
     feats = direction_features_job(spark, data_dir).persist()
     _, report = fit_direction_classifier(feats, trees=trees, seed=seed)
     return report
 
 
 def predict_direction_job(spark, data_dir, trees=100, seed=42):
+    """Whether each series rises in the month after its latest row, with the probability of a rise."""
     feats = direction_features_job(spark, data_dir).persist()
     model, _ = fit_direction_classifier(feats, trees=trees, seed=seed)
     return predict_direction(model, feats)

@@ -29,6 +29,7 @@ def model_rows(spark, data_dir):
 
 
 def impute_features_job(spark, data_dir):
+    """Feature columns with nulls filled: median for numbers, most frequent value for categories."""
     df = panel(spark, data_dir, (*NUMERIC_FEATURES, *IMPUTE_CATEGORICAL)).persist()
     num = NumericPreparer(inputCols=list(NUMERIC_FEATURES), standardize=False).fit(df)
     cat = ModeImputer(inputCols=list(IMPUTE_CATEGORICAL)).fit(df)
@@ -55,6 +56,7 @@ FROM panel
 
 
 def standardize_features_job(spark, data_dir):
+    """Numeric features scaled to mean 0 and population variance 1 (scale 1 for constant columns)."""
     df = panel(spark, data_dir, NUMERIC_FEATURES)
     stats = df.agg(*[F.struct(F.avg(F.col(c).cast("double")), F.stddev_pop(F.col(c).cast("double"))).alias(c)
                      for c in NUMERIC_FEATURES]).first()
@@ -76,6 +78,7 @@ FROM panel, s
 
 
 def encode_features_job(spark, data_dir):
+    """Model feature vectors of the rows with a target: scaled numbers, then sorted one-hot categories."""
     rows = model_rows(spark, data_dir)
     model = encoding_pipeline().fit(rows)
     return model.transform(rows).select(*ROW_KEYS, "features")
@@ -88,43 +91,52 @@ def _fitted_values(spark, data_dir, candidate):
 
 
 def fit_linear_job(spark, data_dir):
+    """Fitted values of ordinary least squares of overnight stays on the encoded features."""
     return _fitted_values(spark, data_dir, Candidate("linear"))
 
 
 def fit_ridge_job(spark, data_dir, alpha=1.0):
+    """Fitted values of ridge regression (penalty ``alpha``) on the encoded features."""
     return _fitted_values(spark, data_dir, Candidate("ridge", {"alpha": alpha}))
 
 
 def fit_lasso_job(spark, data_dir, alpha=0.001):
+    """Fitted values of lasso regression (penalty ``alpha``) on the encoded features."""
     return _fitted_values(spark, data_dir, Candidate("lasso", {"alpha": alpha}))
 
 
 def fit_elastic_net_job(spark, data_dir, alpha=0.001, l1_ratio=0.5):
+    """Fitted values of elastic-net regression on the encoded features."""
     return _fitted_values(spark, data_dir, Candidate("elastic_net", {"alpha": alpha, "l1_ratio": l1_ratio}))
 
 
 def fit_random_forest_job(spark, data_dir, trees=200, depth=DEFAULT_FOREST_DEPTH, max_features="sqrt"):
+    """Fitted values of a seeded random forest on the encoded features."""
     return _fitted_values(spark, data_dir, Candidate("random_forest", {
         "trees": trees, "depth": depth, "max_features": max_features, "seed": 42}))
 
 
 def fit_gradient_boosting_job(spark, data_dir, trees=200, rate=0.1, depth=3):
+    """Fitted values of seeded gradient-boosted trees on the encoded features."""
     return _fitted_values(spark, data_dir, Candidate("gradient_boosting", {
         "trees": trees, "rate": rate, "depth": depth, "max_features": "all", "seed": 42}))
 
 
 def feature_ranking_job(spark, data_dir, k=40):
+    """The ``k`` largest ridge coefficients, named by column or column=category."""
     model = fit_model(model_rows(spark, data_dir), Candidate("ridge", {"alpha": 1.0}))
     return spark.createDataFrame(coefficient_ranking(model, k),
                                  "feature string, coefficient double, importance double, rank int")
 
 
 def random_split_job(spark, data_dir, test_size=0.2, seed=42):
+    """Train or test per row with a target, fixed by the row key and the seed."""
     rows = panel(spark, data_dir, ("value",)).filter(F.col(TARGET).isNotNull())
     return ev.random_split(rows, ROW_KEYS, test_size, seed).select(*ROW_KEYS, "split")
 
 
 def time_split_job(spark, data_dir, mode="fraction"):
+    """Train or test per row: the last fifth (or last twelve rows) of each series is test."""
     rows = panel(spark, data_dir, ("value",), by_series=True).filter(F.col(TARGET).isNotNull())
     return ev.time_split(rows, mode=mode).select(*ROW_KEYS, "split")
 
@@ -138,6 +150,7 @@ SELECT resid, sector, geo, period, CASE WHEN k <= ceil(0.2 * n) THEN 'test' ELSE
 
 
 def regression_metrics_job(spark, data_dir, actual="value", predicted="lag_12", by="sector", p=1):
+    """R², adjusted R², RMSE, MAE and both MAPE forms of a prediction column, per group."""
     df = panel(spark, data_dir, (actual, predicted, by))
     return ev.regression_metrics(df, actual, predicted, (by,), p)
 
@@ -166,10 +179,12 @@ def _candidate(name: str) -> Candidate:
 
 
 def holdout_report_job(spark, data_dir, model="ridge"):
+    """Train and test metrics of a model fitted on a hashed holdout, and their R² gap."""
     return ev.holdout_report(model_rows(spark, data_dir), _candidate(model), ROW_KEYS)
 
 
 def kfold_scores_job(spark, data_dir, k=5, seed=42):
+    """Hashed k-fold R² of ridge with the mean and population deviation of the fold scores."""
     scores = ev.kfold_scores(model_rows(spark, data_dir), Candidate("ridge", {"alpha": 1.0}), ROW_KEYS, k, seed)
     mean, std = ev.mean_std([s["r2"] for s in scores], sample=False)
     return spark.createDataFrame([(s["fold"], s["n"], s["r2"], mean, std) for s in scores],
@@ -177,6 +192,7 @@ def kfold_scores_job(spark, data_dir, k=5, seed=42):
 
 
 def evaluate_regression_job(spark, data_dir, k=5, seed=42):
+    """One row: cross-validated R² on the train part and test R², adjusted R², RMSE and sizes."""
     rows = ev.random_split(model_rows(spark, data_dir), ROW_KEYS, 0.2, seed).persist()
     train = rows.filter(F.col("split") == "train").drop("split")
     test = rows.filter(F.col("split") == "test").drop("split")
@@ -192,6 +208,7 @@ def evaluate_regression_job(spark, data_dir, k=5, seed=42):
 
 
 def walk_forward_folds_job(spark, data_dir, splits=5):
+    """Expanding-window folds cut on distinct periods: bounds and row counts of train and test."""
     rows = panel(spark, data_dir, ("value",)).filter(F.col(TARGET).isNotNull())
     return ev.walk_forward_folds(rows, splits)
 
@@ -212,6 +229,7 @@ FROM f, r JOIN p USING (period) WHERE pno <= te GROUP BY fold
 
 
 def naive_baseline_job(spark, data_dir, splits=5):
+    """Mean absolute error of the 12-rows-earlier naive forecast on every walk-forward fold."""
     rows = panel(spark, data_dir, ("value",), by_series=True)
     return ev.naive_baseline(rows, splits=splits)
 
@@ -285,6 +303,7 @@ def saved_model_path(spark, data_dir, trees=300, splits=5) -> str:
 
 
 def residual_diagnostics_job(spark, data_dir, actual="value", predicted="lag_12"):
+    """Fifty-bin histogram of prediction minus actual, with the joint range of both."""
     df = panel(spark, data_dir, (actual, predicted)).select(
         F.col(actual).cast("double").alias("a"), F.col(predicted).cast("double").alias("p")) \
         .filter(F.col("a").isNotNull() & F.col("p").isNotNull())

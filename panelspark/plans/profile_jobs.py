@@ -18,10 +18,12 @@ DIMENSION_COLUMNS = ("geo", "geo_label", "resid", "resid_label", "sector", "sect
 
 
 def panel(spark: SparkSession, data_dir: str, columns=PANEL_COLUMNS, by_series: bool = False) -> DataFrame:
+    """The clean stored panel of ``data_dir`` with the given columns (NaN as NULL, copies once)."""
     return read_panel(spark, table_path(data_dir, "stay_panel"), columns, by_series=by_series)
 
 
 def trend_report_job(spark, data_dir, dim="sector", member="AC1", geo=None):
+    """Monthly totals per reporting unit of one slice with 3- and 12-month trailing means, in long form."""
     df = panel(spark, data_dir, ("resid", "sector", "geo", "season", "period", "value"))
     return trend_report(df, dim=dim, member=member, geo=geo)
 
@@ -41,6 +43,7 @@ UNION ALL SELECT period, geo, 'ma_12', ma_12::DOUBLE FROM smooth
 
 
 def recent_periods_job(spark, data_dir, months=36):
+    """Panel rows of the last ``months`` months before the latest period, both ends included."""
     return recent_periods(panel(spark, data_dir), months=months)
 
 
@@ -51,6 +54,7 @@ SELECT * FROM panel WHERE period >= (SELECT max(period) - INTERVAL 36 MONTH FROM
 
 
 def calendar_lags_job(spark, data_dir):
+    """Lags of 1, 3 and 12 calendar months per series (0 where that month has no value)."""
     df = panel(spark, data_dir, ("value",), by_series=True)
     return calendar_lags(df).select(*ROW_KEYS, "lag_1c", "lag_3c", "lag_12c")
 
@@ -72,6 +76,7 @@ LEFT JOIN panel l12 ON l12.resid = p.resid AND l12.sector = p.sector AND l12.geo
 
 
 def resolve_labels_job(spark, data_dir):
+    """Per dimension and display label: the smallest code carrying it and how many codes do."""
     df = panel(spark, data_dir, ("geo_label", "resid_label", "sector_label"))
     return profile.resolve_labels(df, ("geo", "resid", "sector"))
 
@@ -87,6 +92,7 @@ FROM pairs WHERE label IS NOT NULL GROUP BY dim, label
 
 
 def distinct_members_job(spark, data_dir):
+    """Rows per member of every dimension column, plus the number of distinct series."""
     df = panel(spark, data_dir, DIMENSION_COLUMNS)
     return profile.distinct_members(df, DIMENSION_COLUMNS, ("resid", "sector", "geo"))
 
@@ -101,6 +107,7 @@ SELECT 'series', NULL, count(*)::BIGINT FROM (SELECT DISTINCT resid, sector, geo
 
 
 def describe_numeric_job(spark, data_dir):
+    """Count, mean, sample deviation, minimum, quartiles and maximum of every numeric column."""
     return profile.describe_numeric(panel(spark, data_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
@@ -115,6 +122,7 @@ WITH {PANEL_CTE}
 
 
 def missing_counts_job(spark, data_dir, only_missing=False):
+    """Null count and share of every panel column."""
     return profile.missing_counts(panel(spark, data_dir), PANEL_COLUMNS, only_missing=only_missing)
 
 
@@ -126,6 +134,7 @@ WITH {PANEL_CTE}
 
 
 def cardinality_job(spark, data_dir):
+    """Exact distinct counts of the string columns."""
     return profile.cardinality(panel(spark, data_dir, STRING_COLUMNS), STRING_COLUMNS)
 
 
@@ -143,6 +152,7 @@ def approx_cardinality_job(spark, data_dir):
 
 
 def category_shares_job(spark, data_dir, col="geo"):
+    """Rows and share of each value of one column."""
     return profile.category_shares(panel(spark, data_dir, (col,)), col)
 
 
@@ -155,6 +165,7 @@ FROM panel WHERE geo IS NOT NULL GROUP BY geo
 
 
 def top_categories_job(spark, data_dir, k=10):
+    """The ten most frequent values of every categorical column, ranked."""
     return profile.top_categories(panel(spark, data_dir, STRING_COLUMNS), STRING_COLUMNS, k=k)
 
 
@@ -169,6 +180,7 @@ SELECT "column", value, rows, rank FROM r WHERE rank <= 10
 
 
 def preview_job(spark, data_dir, n=50):
+    """The first ``n`` panel rows by reporting unit, residence, sector and period."""
     return profile.preview(panel(spark, data_dir), ("geo", "resid", "sector", "period"), n=n)
 
 
@@ -179,6 +191,7 @@ SELECT * FROM panel ORDER BY geo COLLATE "C", resid COLLATE "C", sector COLLATE
 
 
 def cross_features_job(spark, data_dir):
+    """Interaction codes of residence, sector and reporting unit with season or month."""
     df = panel(spark, data_dir, ("season", "month"))
     return cross_features(df).select(*ROW_KEYS, "resid_season", "sector_season", "geo_month", "geo_season")
 
@@ -239,6 +252,7 @@ def season_groupings() -> dict:
 
 
 def grouped_correlation_job(spark, data_dir):
+    """Pairwise correlations of the twelve panel columns within every season grouping."""
     df = panel(spark, data_dir, ("season", *CORRELATION_COLUMNS))
     return profile.grouped_correlation(df, CORRELATION_COLUMNS, season_groupings())
 
@@ -255,14 +269,17 @@ g AS (SELECT 'sector_season' AS grouping, sector || '_' || season AS grp, * FROM
 
 
 def correlation_leaderboard_job(spark, data_dir):
+    """Features ranked by their mean correlation with overnight stays over all season groups."""
     return profile.correlation_leaderboard(grouped_correlation_job(spark, data_dir), TARGET)
 
 
 def histogram_job(spark, data_dir, cols=("value",), bins="auto"):
+    """Equal-width histograms of the chosen columns, empty bins included."""
     return profile.histogram(panel(spark, data_dir, cols), cols, bins=bins)
 
 
 def column_skewness_job(spark, data_dir):
+    """Adjusted skewness of every numeric column with its direction."""
     return profile.column_skewness(panel(spark, data_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
@@ -281,10 +298,12 @@ SELECT "column", skewness, CASE WHEN skewness > 0 THEN 'right' WHEN skewness < 0
 
 
 def highly_skewed_job(spark, data_dir):
+    """Columns whose plain skewness over complete rows exceeds one in absolute value."""
     return profile.highly_skewed(panel(spark, data_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def box_stats_job(spark, data_dir, by="season"):
+    """Quartiles, whiskers and outlier counts of overnight stays per category and overall."""
     return profile.box_stats(panel(spark, data_dir, ("value", by)), "value", by)
 
 
@@ -303,6 +322,7 @@ FROM s JOIN r USING (grp) GROUP BY s.grp, n, q1, median, q3
 
 
 def ols_trend_job(spark, data_dir, x="lag_12"):
+    """Least-squares line of overnight stays on one feature, with its R²."""
     return profile.ols_trend(panel(spark, data_dir, (x, "value")), x, "value")
 
 

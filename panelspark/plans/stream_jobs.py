@@ -8,6 +8,7 @@ from panelspark.streaming.cube_stream import current_cells, start_cube_stream
 
 
 def cells_stream_totals_job(spark, data_dir, output: str | None = None):
+    """Monthly totals per reporting unit from the cell loads processed as a stream to completion."""
     out = output or job_output(spark, "cells_stream_totals")
     start_totals(spark, data_dir, out, file_pattern="stay_cells.parquet").awaitTermination()
     return current_totals(spark, out)
@@ -24,6 +25,7 @@ SELECT geo, period, coalesce(sum(v), 0)::DOUBLE AS total, count(v)::BIGINT AS ce
 
 
 def cube_stream_ingest_job(spark, data_dir, output: str | None = None):
+    """The current cell table from cube documents processed as a stream to completion."""
     out = output or job_output(spark, "cube_stream_ingest")
     start_cube_stream(spark, data_dir, out, file_pattern="cube_docs.parquet").awaitTermination()
     return current_cells(spark, out)

@@ -52,4 +52,5 @@ def read_panel(spark: SparkSession, path: str, columns=PANEL_COLUMNS, by_series:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(data_dir, table))

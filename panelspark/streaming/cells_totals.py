@@ -61,6 +61,7 @@ def update_month(key, batches, state):
 
 def cells_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",
                  files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of cell rows from the Parquet files matching ``file_pattern`` in ``source_dir``."""
     reader = spark.readStream.schema(CELLS_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
