@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from panelspark.plans.profile_jobs import describe_numeric_job, panel
@@ -10,7 +12,10 @@ from panelspark.sources.panel import read_table
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_cells_to_panel_uses_two_exchanges(spark, sf_tiny):
