@@ -42,23 +42,35 @@ def stable_output(spark: SparkSession, job: str, key: str) -> str:
     return f"{checkpoint_root(spark)}/panelspark/{job}/{key}"
 
 
+def package_archive(folder: str) -> str:
+    """Write this package's Python sources as one importable zip file into ``folder``."""
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(folder, "panelspark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for base, _, names in os.walk(package_dir):
+            for name in sorted(names):
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(base, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    return archive
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers (once per SparkContext).
 
-    Operators that run Python on executors (Arrow-batched pandas functions) unpickle
-    references to this package there. The package folder is distributed with
-    ``addFile(recursive=True)``; Python workers put the distributed-files folder on their
-    import path, so nothing has to be installed. An installed copy on the executors works too.
+    Operators that run Python on executors unpickle references to this package there. The
+    sources go out as one zip with ``addPyFile``, so nothing has to be installed on the
+    executors; an installed copy works too. The archive is only read by the process that
+    submits the job, which serves it to the executors.
     """
     import os
+    import tempfile
 
     sc = spark.sparkContext
     if getattr(sc, "_panelspark_shipped", False):
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    try:
-        sc.addFile(package_dir, recursive=True)
-    except Exception as err:
-        if "already" not in str(err).lower():
-            raise
+    sc.addPyFile(package_archive(os.path.realpath(tempfile.mkdtemp(prefix="panelspark-archive-"))))
     sc._panelspark_shipped = True
