@@ -261,6 +261,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest doc_id, with all of its columns.
+
+    Texts without words stay. Of rows that repeat a doc_id one stays.
+    """
+    kept = near_duplicates(docs, shingle_words, similarity).where("kept").select("doc_id").distinct()
+    known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return known.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents on shingles of four words, similarity 0.8 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)

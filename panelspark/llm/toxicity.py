@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,30 +102,50 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20000
     return np.frombuffer(model.slots, np.int32), np.frombuffer(model.weights, np.float64), model.bias
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
-    """Rows (doc_id, score): the chance that a whole text is toxic; null and empty texts get the intercept's."""
+def _scorer(model: tuple[np.ndarray, np.ndarray, float]):
+    """A function from an Arrow column of texts to their scores."""
     slots, weights, bias = model
+    table = np.zeros(1 << BITS, np.float32)
+    table[slots] = weights
+    used = table != 0
+
+    def scores(column) -> np.ndarray:
+        offsets, data = text_buffers(column)
+        total = np.full(len(offsets) - 1, bias)
+        for first, last in text_blocks(offsets):
+            found, owner = text_features(*word_hashes(offsets[first:last + 1], data, LOOSE))
+            hit = used[found]
+            once = np.unique(owner[hit].astype(np.int64) << BITS | found[hit])
+            total[first:last] += np.bincount(once >> BITS, table[once & ((1 << BITS) - 1)], minlength=last - first)
+        return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+    return scores
 
+
+def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
+    """Rows (doc_id, score): the chance that a whole text is toxic; null and empty texts get the intercept's."""
     def run(batches):
-        table = np.zeros(1 << BITS, np.float32)
-        table[slots] = weights
-        used = table != 0
+        scores = _scorer(model)
         for batch in batches:
-            offsets, data = text_buffers(batch.column("text"))
-            total = np.full(batch.num_rows, bias)
-            for first, last in text_blocks(offsets):
-                found, owner = text_features(*word_hashes(offsets[first:last + 1], data, LOOSE))
-                hit = used[found]
-                once = np.unique(owner[hit].astype(np.int64) << BITS | found[hit])
-                total[first:last] += np.bincount(once >> BITS, table[once & ((1 << BITS) - 1)], minlength=last - first)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores(batch.column("text")))],
+                                             names=["doc_id", "score"])
 
     ship_package(docs.sparkSession)
     rows = docs.select("doc_id", "text")
     return rows.mapInArrow(run, rows.select("doc_id").schema.add("score", "double"))
 
 
+def drop_toxic(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], threshold: float = 0.3) -> DataFrame:
+    """``docs`` without the texts that score ``threshold`` or more; null and blank texts stay."""
+    def run(batches):
+        scores = _scorer(model)
+        for batch in batches:
+            blank = pc.fill_null(pc.equal(pc.utf8_trim_whitespace(batch.column("text")), ""), True)
+            yield batch.filter(pc.or_(blank, pa.array(scores(batch.column("text")) < threshold)))
+
+    ship_package(docs.sparkSession)
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id) -> Column:
     """Every fourth document by a checksum of its id, kept out of training to measure accuracy."""
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
