@@ -9,9 +9,9 @@
 4. Promising pairs are confirmed on the full shingle sets, and confirmed links are joined to
    components with alternating star contractions.
 
-A bucket never yields all of its pairs: a text is paired with one member of each group it
-surely belongs to, and with its ``TRIES`` closest members of each group where the estimate
-leaves doubt.
+A bucket never yields all of its pairs. Texts that are surely alike form groups, and each text
+is paired with its closest member of a group it joins. Between two groups, the ``TRIES`` closest
+pairs are confirmed where the estimate leaves doubt.
 """
 
 from __future__ import annotations
@@ -33,11 +33,15 @@ REGISTERS = ROWS * BANDS
 #: Ratio of neighbouring steps of the register scale, and of the coarser scale used for estimates.
 SCALE, COARSE = 1.001, 104
 #: Members of one bucket that are compared together; larger buckets are split, see ``_members``.
-BUCKET = 4096
+BUCKET = 2048
 PIVOTS = 64
-TRIES = 8
+TRIES = 6
+#: Words of 64 bits in the filter that thins out texts before they are exchanged; it is broadcast.
+FILTER_WORDS = 1 << 17
 #: An estimate from 180 registers is off by 0.03 (one standard deviation) at similarity 0.8.
-DOUBT, SURE = 0.11, 0.08
+DOUBT, SURE = 0.09, 0.08
+#: Estimates further apart than this, two standard deviations, leave no doubt which of two pairs is closer.
+CLOSE = 0.06
 
 _FACTORS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -120,21 +124,29 @@ def _pairs_of_bucket(ids, sizes, sketches, similarity: float) -> list[tuple[int,
     """Candidate links of one bucket; see the module's docstring for which pairs are left out."""
     low, high = similarity - DOUBT, similarity + SURE
     group = np.arange(len(ids))
-    pairs = []
+    pairs, doubtful = [], []
     for i in range(1, len(ids)):
         near = estimate_similarity(sketches[i], sizes[i], sketches[:i], sizes[:i])
         close = np.flatnonzero(near >= low)
         if len(close) == 0:
             continue
-        close = close[np.argsort(-near[close], kind="stable")]
-        groups = group[close]
-        for g in dict.fromkeys(groups.tolist()):
-            members = close[groups == g]
-            if near[members[0]] >= high:
-                pairs.append((ids[members[0]], ids[i]))
-                group[group == g] = group[i]
-            else:
-                pairs += [(ids[j], ids[i]) for j in members[:TRIES]]
+        sure = close[near[close] >= high]
+        sure = sure[np.argsort(-near[sure], kind="stable")]
+        for g, j in zip(*np.unique(group[sure], return_index=True)):
+            pairs.append((ids[sure[j]], ids[i]))
+            group[group == g] = i
+        close = close[near[close] < high]
+        doubtful.append(np.column_stack([close, np.full(len(close), i), near[close] * 1000]).astype(np.int32))
+    if doubtful:
+        a, b, near = np.concatenate(doubtful).T
+        apart = group[a] != group[b]
+        a, b, near = a[apart], b[apart], near[apart]
+        one, other = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+        order = np.lexsort((-near, other, one))
+        one, other = one[order], other[order]
+        first = np.searchsorted(one * len(ids) + other, one * len(ids) + other)
+        best = order[(np.arange(len(order)) - first < TRIES) & (near[order] >= near[order[first]] - 1000 * CLOSE)]
+        pairs += zip(ids[a[best]].tolist(), ids[b[best]].tolist())
     return pairs
 
 
@@ -186,6 +198,16 @@ def _members(sets: DataFrame) -> DataFrame:
     return rows.select("bucket", F.explode(placed).alias("part"), "doc_id", "n_shingles", "sketch")
 
 
+def likely_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose doc_id is in ``ids``, and a few others: a filter of fixed size that no exchange precedes."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
+    word, bit = F.shiftright(place, 6), F.expr("shiftleft(1L, cast(_place & 63 as int))")
+    bits = ids.withColumn("_place", place).select(F.shiftright("_place", 6).alias("_word"), bit.alias("_bit"))
+    bits = bits.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    near = docs.withColumn("_place", place).withColumn("_word", word).join(F.broadcast(bits), "_word")
+    return near.where(F.col("_bits").bitwiseAND(bit) != 0).select(docs.columns)
+
+
 def _full_sets(size: int):
     def run(batches):
         for batch in batches:
@@ -246,7 +268,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     pairs = store(_members(sets).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "doc_id")
                   .mapInArrow(_bucket_pairs(similarity), "a long, b long").distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    full = store(texts.join(wanted, "doc_id", "left_semi")
+    full = store(likely_members(texts, wanted).join(wanted, "doc_id")
                  .mapInArrow(_full_sets(shingle_words), "doc_id long, shingles array<long>"), "full_sets")
     shared = F.size(F.array_intersect("one", "other"))
     linked = (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
