@@ -118,7 +118,7 @@ LIVE, COPIED = "k3yQ9w" * 4, "AKIA" + "EXAMPLE0" * 2
 
 
 def test_secrets_are_located_and_only_live_ones_masked(spark):
-    texts = [f"é\U0001F600 token = \"{LIVE}\" end", *[f"see {COPIED} here" for _ in range(6)], "token=password: " + "abc123" * 3, "\x01" * 3 + "ab12" * 5, *ODD]
+    texts = [f"é\U0001F600 token = \"{LIVE}\" end", *[f"see {COPIED} here" for _ in range(6)], "token=password: " + "xyz123" * 3, "\x01" * 3 + "ab12" * 5, *ODD]
     docs = documents(spark, texts, sources=list("abcdef"))
     found = {r.doc_id: r for r in secret_scan.scan_secrets(docs).distinct().collect()}
     span = found[0].found[0]
