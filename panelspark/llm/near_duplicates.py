@@ -9,9 +9,11 @@
 4. Promising pairs are confirmed on the full shingle sets, and confirmed links are joined to
    components with alternating star contractions.
 
-A bucket never yields all of its pairs. Texts that are surely alike form groups, and each text
-is paired with its closest member of a group it joins. Between two groups, the ``TRIES`` closest
-pairs are confirmed where the estimate leaves doubt.
+Steps 3 and 4 run twice. The first time a bucket yields few of its pairs: texts that are surely
+alike form groups, each text is paired with its closest member of a group it joins, and between
+two groups only the ``TRIES`` closest doubtful pairs are confirmed. That links most copies. The
+second time every promising pair that is still in different components is confirmed, so the
+first selection saves work and loses no link.
 """
 
 from __future__ import annotations
@@ -121,7 +123,7 @@ def estimate_similarity(one: np.ndarray, n_one: int, others: np.ndarray, n_other
 
 
 def _pairs_of_bucket(ids, sizes, sketches, similarity: float) -> list[tuple[int, int]]:
-    """Candidate links of one bucket; see the module's docstring for which pairs are left out."""
+    """First candidate links of one bucket; see the module's docstring for which pairs wait for the second pass."""
     low, high = similarity - DOUBT, similarity + SURE
     group = np.arange(len(ids))
     pairs, doubtful = [], []
@@ -150,18 +152,34 @@ def _pairs_of_bucket(ids, sizes, sketches, similarity: float) -> list[tuple[int,
     return pairs
 
 
+def _open_pairs(ids, sizes, sketches, components, similarity: float) -> list[tuple[int, int]]:
+    """All promising pairs of one bucket whose texts lie in different components."""
+    pairs = []
+    for i in range(1, len(ids)):
+        apart = np.flatnonzero(components[:i] != components[i])
+        near = estimate_similarity(sketches[i], sizes[i], sketches[apart], sizes[apart])
+        pairs += [(j, ids[i]) for j in ids[apart[near >= similarity - DOUBT]]]
+    return pairs
+
+
 def _bucket_pairs(similarity: float):
-    """Stream rows sorted by bucket; a bucket's rows may span Arrow batches."""
+    """Stream rows sorted by bucket; a bucket's rows may span Arrow batches.
+
+    Rows with a column ``component`` give all open pairs, others the first candidates.
+    """
     def of(table: pa.Table):
         keys = table.column("bucket").to_numpy()
         parts = table.column("part").to_numpy()
         ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        components = table.column("component").to_numpy() if "component" in table.column_names else None
         cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])) + 1
         pairs = []
         for a, z in zip(np.append(0, cuts), np.append(cuts, len(keys))):
             if z - a > 1:
-                pairs += _pairs_of_bucket(ids[a:z], sizes[a:z], sketches[a:z], similarity)
+                bucket = ids[a:z], sizes[a:z], sketches[a:z]
+                pairs += (_pairs_of_bucket(*bucket, similarity) if components is None
+                          else _open_pairs(*bucket, components[a:z], similarity))
         pairs = np.unique(np.array(pairs, dtype=np.int64).reshape(-1, 2), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], names=["a", "b"])
 
@@ -198,6 +216,32 @@ def _members(sets: DataFrame) -> DataFrame:
     return rows.select("bucket", F.explode(placed).alias("part"), "doc_id", "n_shingles", "sketch")
 
 
+def _open_members(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows as of ``_members``, with their component, of buckets whose sets lie in several components.
+
+    Any two sets of different components meet in a part of each bucket they share: those outside
+    the bucket's largest component are copied into all parts, the others lie in one part each.
+    """
+    known = sets.join(roots, "doc_id", "left").select(
+        "doc_id", "n_shingles", "sketch", "bands", F.coalesce("component_id", "doc_id").alias("component"))
+    keys = known.select("doc_id", "component", F.explode("bands").alias("bucket"))
+    open_buckets = (keys.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+                    .groupBy("bucket").agg(F.sum("n").alias("members"), F.count("*").alias("components"),
+                                           F.max(F.struct("n", "component"))["component"].alias("largest"))
+                    .where("components > 1"))
+    rows = keys.join(open_buckets, "bucket").join(known.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    parts = F.ceil(F.col("members") / BUCKET).cast("int")
+    placed = F.when(F.col("component") == F.col("largest"), F.array(F.pmod(F.xxhash64("doc_id"), parts).cast("int")))
+    return rows.select("bucket", F.explode(placed.otherwise(F.sequence(F.lit(0), parts - 1))).alias("part"),
+                       "doc_id", "n_shingles", "sketch", "component")
+
+
+def _compare(members: DataFrame, similarity: float) -> DataFrame:
+    """Distinct candidate pairs (a, b) of all buckets."""
+    return (members.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "doc_id")
+            .mapInArrow(_bucket_pairs(similarity), "a long, b long").distinct())
+
+
 def likely_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` whose doc_id is in ``ids``, and a few others: a filter of fixed size that no exchange precedes."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
@@ -221,6 +265,18 @@ def _full_sets(size: int):
     return run
 
 
+def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    full = store(likely_members(texts, wanted).join(wanted, "doc_id")
+                 .mapInArrow(_full_sets(size), "doc_id long, shingles array<long>"), "full_sets")
+    shared = F.size(F.array_intersect("one", "other"))
+    return (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
+            .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
+            .select("a", "b", shared.alias("shared"), (F.size("one") + F.size("other") - shared).alias("total"))
+            .where(F.col("shared") * 100 >= F.col("total") * round(100 * similarity)).select("a", "b"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable id for every id of an edge table (a, b): rows (doc_id, component_id).
 
@@ -265,17 +321,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     owners = store(owners, "shingle_sets")
     sets = sketched.where("n_shingles > 0").join(
         owners.select(F.col("owner").alias("doc_id"), *key), ["doc_id", *key], "left_semi").dropDuplicates(["doc_id"])
-    pairs = store(_members(sets).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "doc_id")
-                  .mapInArrow(_bucket_pairs(similarity), "a long, b long").distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    full = store(likely_members(texts, wanted).join(wanted, "doc_id")
-                 .mapInArrow(_full_sets(shingle_words), "doc_id long, shingles array<long>"), "full_sets")
-    shared = F.size(F.array_intersect("one", "other"))
-    linked = (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
-              .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
-              .select("a", "b", shared.alias("shared"), (F.size("one") + F.size("other") - shared).alias("total"))
-              .where(F.col("shared") * 100 >= F.col("total") * round(100 * similarity)))
-    roots = connected_components(linked.select("a", "b")).withColumnRenamed("doc_id", "owner")
+    pairs = store(_compare(_members(sets), similarity), "pairs")
+    links = store(_confirmed(texts, pairs, shingle_words, similarity), "confirmed")
+    roots = connected_components(links)
+    rest = store(_compare(_open_members(sets, roots), similarity).join(pairs, ["a", "b"], "left_anti"), "open_pairs")
+    more = store(_confirmed(texts, rest, shingle_words, similarity), "confirmed")
+    if not more.isEmpty():
+        roots = connected_components(roots.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(more))
+    roots = roots.withColumnRenamed("doc_id", "owner")
     classes = owners.join(roots, "owner", "left").select(
         *key, F.coalesce("component_id", "owner").alias("component_id"))
     out = sketched.select("doc_id", *key).join(classes, key, "left")
