@@ -27,7 +27,7 @@ def truncate_long(c: Column) -> Column:
 
 def adjusted_skewness(c: Column) -> Column:
     """Adjusted sample skewness G1 as an aggregate: NULL below 3 values, 0 for a constant column."""
-    n = F.count(c)
+    n = F.count(c).cast("double")
     g1 = F.skewness(c)
     return (
         F.when(n < 3, F.lit(None).cast("double"))

@@ -129,14 +129,16 @@ def preview(df: DataFrame, order, n: int = 50) -> DataFrame:
 def histogram(df: DataFrame, cols, bins="auto") -> DataFrame:
     """Equal-width bins on ``[min, max]`` per column; the maximum falls in the last bin; empty bins appear.
 
-    ``auto`` bins: ``min(50, max(10, floor(sqrt(n))))``. A constant column has one bin.
+    ``auto`` bins: ``min(50, max(10, floor(sqrt(n))))``, and one bin for a constant column. A given
+    number of bins is kept for a constant column too: all its rows are in the first.
     """
     long = _long_form(df, cols, "column", "x").withColumn("x", F.col("x").cast("double")).filter(
         F.col("x").isNotNull())
     stats = long.groupBy("column").agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
     b = (F.lit(int(bins)) if bins != "auto"
          else F.least(F.lit(50), F.greatest(F.lit(10), F.floor(F.sqrt("n")).cast("int"))))
-    stats = stats.withColumn("B", F.when(F.col("lo") == F.col("hi"), F.lit(1)).otherwise(b).cast("int")) \
+    one_bin = (F.col("lo") == F.col("hi")) & F.lit(bins == "auto")
+    stats = stats.withColumn("B", F.when(one_bin, F.lit(1)).otherwise(b).cast("int")) \
                  .withColumn("w", (F.col("hi") - F.col("lo")) / F.col("B"))
     binned = long.join(F.broadcast(stats), "column").withColumn(
         "bin", F.when(F.col("w") == 0, F.lit(1)).otherwise(
@@ -208,7 +210,8 @@ def box_stats(df: DataFrame, value: str, by: str, approx: bool = False) -> DataF
     tails = (rows.join(F.broadcast(stats.select("grp", "lo", "hi")), "grp")
              .groupBy("grp").agg(F.min(F.when(v >= F.col("lo"), v)).alias("low_whisker"),
                                  F.max(F.when(v <= F.col("hi"), v)).alias("high_whisker"),
-                                 F.count_if((v < F.col("lo")) | (v > F.col("hi"))).alias("outliers")))
+                                 F.count_if((v < F.col("lo")) | (v > F.col("hi"))).alias("outliers"))
+             .withColumn("outliers", F.when(F.col("low_whisker").isNotNull(), F.col("outliers"))))
     return stats.join(tails, "grp").select("grp", "n", "q1", "median", "q3", "low_whisker", "high_whisker",
                                            "outliers")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -247,20 +248,36 @@ FROM f LEFT JOIN e USING (fold) GROUP BY f.fold
 """
 
 
-def _selection_key(data_dir: str, candidates, splits: int) -> str:
-    text = "|".join([table_path(data_dir, "stay_panel"), str(splits), *[f"{c.name}:{c.settings()}"
-                                                                        for c in candidates]])
+def _selection_key(spark, data_dir: str, candidates, splits: int) -> str:
+    """Names the stored results of one input state and one choice of settings.
+
+    New, changed or removed files of the panel give another key, so old results are not reused.
+    """
+    path = table_path(data_dir, "stay_panel")
+    seen = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(path).groupBy(seen.alias("file")).agg(F.count("*").alias("rows"))
+    state = files.agg(F.count("*"), F.sum("rows"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    text = "|".join([path, *map(str, state), str(splits), *[f"{c.name}:{c.settings()}" for c in candidates]])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def _stored(spark, path: str):
+    """The table at ``path``, or None if nothing was stored there; other read errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def model_selection_job(spark, data_dir, trees=300, splits=5):
     """Walk-forward leaderboard of the five candidates; kept (by input and settings) for the refit."""
     candidates = default_candidates(trees)
-    path = stable_output(spark, "model_selection", _selection_key(data_dir, candidates, splits))
-    try:
-        return spark.read.parquet(f"{path}/leaderboard")
-    except Exception:
-        pass
+    path = stable_output(spark, "model_selection", _selection_key(spark, data_dir, candidates, splits))
+    stored = _stored(spark, f"{path}/leaderboard")
+    if stored is not None:
+        return stored
     results, naive = ev.select_model(model_rows(spark, data_dir), candidates, splits=splits)
     board = ev.leaderboard(spark, results, naive)
     spark.createDataFrame(results, "model string, fold long, mae double, rmse double, mape double, n long") \
@@ -278,7 +295,7 @@ def refit_and_save_job(spark, data_dir, trees=300, splits=5, output: str | None
     rows = model_rows(spark, data_dir).persist()
     model = fit_model(rows, candidate)
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    base = output or stable_output(spark, "models", _selection_key(data_dir, default_candidates(trees), splits))
+    base = output or stable_output(spark, "models", _selection_key(spark, data_dir, default_candidates(trees), splits))
     path = f"{base}/stay_panel__{candidate.name}__{stamp}"
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
@@ -294,12 +311,12 @@ def refit_and_save_job(spark, data_dir, trees=300, splits=5, output: str | None
 
 def saved_model_path(spark, data_dir, trees=300, splits=5) -> str:
     """Path of the latest model refit_and_save stored for this input, refitting if there is none."""
-    base = stable_output(spark, "models", _selection_key(data_dir, default_candidates(trees), splits))
-    try:
-        return spark.read.parquet(f"{base}/latest").first()["path"]
-    except Exception:
+    base = stable_output(spark, "models", _selection_key(spark, data_dir, default_candidates(trees), splits))
+    latest = _stored(spark, f"{base}/latest")
+    if latest is None:
         refit_and_save_job(spark, data_dir, trees, splits)
-        return spark.read.parquet(f"{base}/latest").first()["path"]
+        latest = spark.read.parquet(f"{base}/latest")
+    return latest.first()["path"]
 
 
 def residual_diagnostics_job(spark, data_dir, actual="value", predicted="lag_12"):

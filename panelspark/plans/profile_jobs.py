@@ -316,7 +316,7 @@ s AS (SELECT grp, count(v)::BIGINT AS n, quantile_cont(v, 0.25) AS q1, quantile_
 SELECT s.grp, n, q1::DOUBLE AS q1, median::DOUBLE AS median, q3::DOUBLE AS q3,
   min(CASE WHEN v >= q1 - 1.5 * (q3 - q1) THEN v END)::DOUBLE AS low_whisker,
   max(CASE WHEN v <= q3 + 1.5 * (q3 - q1) THEN v END)::DOUBLE AS high_whisker,
-  count_if(v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
+  CASE WHEN n > 0 THEN count_if(v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) END::BIGINT AS outliers
 FROM s JOIN r USING (grp) GROUP BY s.grp, n, q1, median, q3
 """
 

@@ -88,8 +88,8 @@ def decode_cells_with(valid: DataFrame, carry=()) -> DataFrame:
     for name, stem in (*DIMENSIONS, (TIME_DIMENSION, "period")):
         k = F.array_position(ids, F.lit(name)).cast("int")
         dims[stem] = {
-            "stride": F.element_at(strides, k),
-            "size": F.element_at(p["size"], k),
+            "stride": F.get(strides, k - 1),
+            "size": F.get(p["size"], k - 1),
             "codes": _category_codes(p, F.lit(name)),
             "labels": p["dimension"][name]["category"]["label"],
         }

@@ -31,6 +31,13 @@ def test_planted_outliers_rank_first(spark):
     assert out.filter("outlier").count() <= 25
 
 
+def test_small_tables_are_flagged_too(spark):
+    values = np.random.default_rng(3).normal(0, 1, size=(150, 2))
+    rows = [("DOM", "AC1", f"G{i}", dt.date(2020, 1, 1), *map(float, v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "resid string, sector string, geo string, period date, a double, b double")
+    assert 6 <= flag_isolation_forest(df, ["a", "b"], contamination=0.05).where("outlier").count() <= 8
+
+
 def _split_into_files(pdf: pd.DataFrame, folder: str, by: str, parts: int):
     os.makedirs(folder, exist_ok=True)
     order = pdf.sort_values(by).reset_index(drop=True)

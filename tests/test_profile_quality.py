@@ -143,3 +143,24 @@ def test_exact_quantiles_with_narrowing_rounds_and_ties(spark):
         for r in rows:
             want = np.quantile(x[groups == r["g"]], probs)
             assert np.allclose(np.array(r["q"]), want, rtol=1e-12, atol=0)
+
+
+def test_yeo_johnson_exponent_is_not_bounded(spark):
+    x = np.repeat(np.arange(2012.0, 2026.0), np.arange(190, 218, 2))
+    df = spark.createDataFrame([(float(v),) for v in x], "x double")
+    lam = transforms.fit_yeo_johnson_lambdas(df, ["x"])["x"]
+    grid = np.linspace(-40, 40, 8001)
+    best = grid[np.argmax([-len(x) / 2 * np.log(np.var(((x + 1) / 2000) ** g / g)) + g * np.log((x + 1) / 2000).sum()
+                           for g in grid + 1e-9])]
+    assert best > 10 and abs(lam - best) < 0.2
+
+
+def test_constant_column_keeps_a_given_number_of_bins(spark):
+    rows = profile.histogram(spark.createDataFrame([(3.0,)] * 4, "x double"), ["x"], bins=50).orderBy("bin").collect()
+    assert [r["rows"] for r in rows] == [4] + [0] * 49
+
+
+def test_box_stats_of_a_group_without_values(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", None)], "g string, v double")
+    empty = profile.box_stats(df, "v", "g").where("grp = 'b'").first()
+    assert empty["n"] == 0 and empty["outliers"] is None

@@ -139,3 +139,10 @@ def test_panel_lines_are_validated_deduplicated_and_typed(spark):
     assert report["u/stays_export_missing.csv"]["missing"] == ["shock"]
     pred = report["u/predict_input_p.csv"]
     assert pred["kind"] == "predict" and pred["valid"] and pred["extra"] == 1
+
+
+def test_long_quoted_fields_are_split(spark):
+    long = "x" * 200_000 + '""' + "," * 50
+    df = spark.createDataFrame([(f'a,"{long}",b',)], "text string")
+    fields = df.select(csv.split_fields(F.col("text"), F.lit(",")).alias("f")).first()["f"]
+    assert fields == ["a", long.replace('""', '"'), "b"]
