@@ -146,3 +146,10 @@ def test_long_quoted_fields_are_split(spark):
     df = spark.createDataFrame([(f'a,"{long}",b',)], "text string")
     fields = df.select(csv.split_fields(F.col("text"), F.lit(",")).alias("f")).first()["f"]
     assert fields == ["a", long.replace('""', '"'), "b"]
+
+
+def test_cube_lacking_a_dimension_gives_null_codes(spark):
+    body = cube(["ZZ", "AA"], ["t0", "t1"], {"0": 10, "3": 40}, order=("freq", "c_resid", "nace_r2", "geo", "time"))
+    cells, bad = ingest_cubes(_docs(spark, [(1, "d", "r", dt.datetime(2025, 1, 1), body)]))
+    assert _cells(cells) == [("AA", "t1", 40.0), ("ZZ", "t0", 10.0)]
+    assert bad.count() == 0 and cells.where("unit IS NOT NULL OR unit_label IS NOT NULL").count() == 0
