@@ -63,6 +63,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(kept.doc_id) == sorted(set(root)) and len(kept.columns) == 6
 
 
+def test_second_pass_compares_all_texts_of_different_components():
+    shingles = np.arange(1, 400, dtype=np.uint64)
+    sketch = near_duplicates.set_sketch(text_blocks.mix(shingles)) // near_duplicates.COARSE
+    ids, sizes, sketches = np.arange(20), np.full(20, len(shingles)), np.tile(sketch.astype(np.uint8), (20, 1))
+    pairs = near_duplicates._open_pairs(ids, sizes, sketches, ids % 2, 0.8)
+    assert sorted(pairs) == [(a, b) for a in range(20) for b in range(a + 1, 20) if a % 2 != b % 2]
+
+
 def test_empty_table_has_no_duplicates(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
