@@ -219,21 +219,26 @@ def _members(sets: DataFrame) -> DataFrame:
 def _open_members(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Rows as of ``_members``, with their component, of buckets whose sets lie in several components.
 
-    Any two sets of different components meet in a part of each bucket they share: those outside
-    the bucket's largest component are copied into all parts, the others lie in one part each.
+    A bucket is cut into blocks of about BUCKET sets, and no block mixes its largest component with
+    others. Each part holds two blocks, so its size is bounded. Blocks of the largest component
+    meet all others but not each other; all other blocks meet every block.
     """
     known = sets.join(roots, "doc_id", "left").select(
         "doc_id", "n_shingles", "sketch", "bands", F.coalesce("component_id", "doc_id").alias("component"))
     keys = known.select("doc_id", "component", F.explode("bands").alias("bucket"))
     open_buckets = (keys.groupBy("bucket", "component").agg(F.count("*").alias("n"))
                     .groupBy("bucket").agg(F.sum("n").alias("members"), F.count("*").alias("components"),
-                                           F.max(F.struct("n", "component"))["component"].alias("largest"))
+                                           F.max(F.struct("n", "component")).alias("largest"))
                     .where("components > 1"))
     rows = keys.join(open_buckets, "bucket").join(known.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    parts = F.ceil(F.col("members") / BUCKET).cast("int")
-    placed = F.when(F.col("component") == F.col("largest"), F.array(F.pmod(F.xxhash64("doc_id"), parts).cast("int")))
-    return rows.select("bucket", F.explode(placed.otherwise(F.sequence(F.lit(0), parts - 1))).alias("part"),
-                       "doc_id", "n_shingles", "sketch", "component")
+    blocks = F.ceil(F.col("largest.n") / BUCKET)
+    others = F.ceil((F.col("members") - F.col("largest.n")) / BUCKET)
+    inside = F.col("component") == F.col("largest.component")
+    draw = F.xxhash64("doc_id")
+    block = F.when(inside, others + F.pmod(draw, blocks)).otherwise(F.pmod(draw, others))
+    met = F.sequence(F.lit(0).cast("long"), F.when(inside, others).otherwise(others + blocks) - 1)
+    parts = F.transform(F.array_remove(met, block), lambda k: F.least(k, block) * (others + blocks) + F.greatest(k, block))
+    return rows.select("bucket", F.explode(parts).alias("part"), "doc_id", "n_shingles", "sketch", "component")
 
 
 def _compare(members: DataFrame, similarity: float) -> DataFrame:

@@ -71,6 +71,20 @@ def test_second_pass_compares_all_texts_of_different_components():
     assert sorted(pairs) == [(a, b) for a in range(20) for b in range(a + 1, 20) if a % 2 != b % 2]
 
 
+def test_sets_of_different_components_meet_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET", 4)
+    component = {i: 0 if i < 10 else 10 if i < 13 else i for i in range(20)}
+    sets = spark.createDataFrame([(i, 5, b"s", [7]) for i in component], "doc_id long, n_shingles long, sketch binary, bands array<long>")
+    roots = spark.createDataFrame([(i, c) for i, c in component.items() if c != i or c in (0, 10)], "doc_id long, component_id long")
+    parts = {}
+    for row in near_duplicates._open_members(sets, roots).collect():
+        assert row.component == component[row.doc_id]
+        parts.setdefault((row.bucket, row.part), set()).add(row.doc_id)
+    met = {(a, b) for ids in parts.values() for a in ids for b in ids}
+    assert all((a, b) in met for a in component for b in component if component[a] != component[b])
+    assert max(map(len, parts.values())) < 16
+
+
 def test_empty_table_has_no_duplicates(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
