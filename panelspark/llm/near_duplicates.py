@@ -12,8 +12,10 @@
 Steps 3 and 4 run twice. The first time a bucket yields few of its pairs: texts that are surely
 alike form groups, each text is paired with its closest member of a group it joins, and between
 two groups only the ``TRIES`` closest doubtful pairs are confirmed. That links most copies. The
-second time every promising pair that is still in different components is confirmed, so the
-first selection saves work and loses no link.
+second time every promising pair that is still in different components is looked at, so the
+first selection saves work and loses no link. As a large group of copies may have many texts just
+below the required similarity around it, the second time texts with a promising partner get finer
+sketches of ``FINE`` registers, and only pairs that these leave open are confirmed.
 """
 
 from __future__ import annotations
@@ -42,18 +44,21 @@ TRIES = 6
 FILTER_WORDS = 1 << 17
 #: An estimate from 180 registers is off by 0.03 (one standard deviation) at similarity 0.8.
 DOUBT, SURE = 0.09, 0.08
+#: Registers of the finer sketches, and four standard deviations of their estimates.
+FINE, FINE_DOUBT = 2048, 0.036
 #: Estimates further apart than this, two standard deviations, leave no doubt which of two pairs is closer.
 CLOSE = 0.06
 
-_FACTORS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_FACTORS = (mix(np.arange(1, FINE + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def set_sketch(shingles: np.ndarray) -> np.ndarray:
+def set_sketch(shingles: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
     """Registers of a non-empty set of 64-bit hashes, as unsigned 16-bit steps."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(REGISTERS, np.iinfo(np.uint32).max, dtype=np.uint32)
-    for at in range(0, len(short), 2048):
-        np.minimum(lowest, (_FACTORS[:, None] * short[None, at:at + 2048]).min(axis=1), out=lowest)
+    lowest = np.full(registers, np.iinfo(np.uint32).max, dtype=np.uint32)
+    step = 2048 * REGISTERS // registers
+    for at in range(0, len(short), step):
+        np.minimum(lowest, (_FACTORS[:registers, None] * short[None, at:at + step]).min(axis=1), out=lowest)
     exponential = -np.log1p(-(lowest + 0.5) / 2.0 ** 32)
     return np.clip(1 - np.log(exponential / 32) / np.log(SCALE), 0, 65535).astype(np.uint16)
 
@@ -106,10 +111,10 @@ def estimate_similarity(one: np.ndarray, n_one: int, others: np.ndarray, n_other
     For sets that make up shares u and v of n_one + n_other, one register is larger with
     probability p(u - v*J) and smaller with p(v - u*J), where p(x) = -log_b(1 - x*(b-1)/b).
     """
-    b = SCALE ** COARSE
+    b, registers = SCALE ** COARSE, others.shape[1]
     more, less = (one > others).sum(axis=1), (one < others).sum(axis=1)
     out = np.zeros(len(others))
-    likely = np.flatnonzero(more + less <= 0.55 * REGISTERS)
+    likely = np.flatnonzero(more + less <= 0.55 * registers)
     if len(likely) == 0:
         return out
     more, less = more[likely, None], less[likely, None]
@@ -117,7 +122,7 @@ def estimate_similarity(one: np.ndarray, n_one: int, others: np.ndarray, n_other
     grid = np.linspace(0.4, 1.0, 61)[None, :]
     p = lambda x: -np.log1p(-np.clip(x, 1e-9, 1) * (b - 1) / b) / np.log(b)
     up, down = p(u - (1 - u) * grid), p((1 - u) - u * grid)
-    fit = more * np.log(up) + less * np.log(down) + (REGISTERS - more - less) * np.log(np.maximum(1 - up - down, 1e-9))
+    fit = more * np.log(up) + less * np.log(down) + (registers - more - less) * np.log(np.maximum(1 - up - down, 1e-9))
     out[likely] = grid[0, fit.argmax(axis=1)]
     return out
 
@@ -152,51 +157,86 @@ def _pairs_of_bucket(ids, sizes, sketches, similarity: float) -> list[tuple[int,
     return pairs
 
 
-def _open_pairs(ids, sizes, sketches, components, similarity: float) -> list[tuple[int, int]]:
-    """All promising pairs of one bucket whose texts lie in different components."""
+def _has_open_partner(sizes, sketches, components, similarity: float) -> np.ndarray:
+    """Which texts of one bucket look similar to a text of another component."""
+    found = np.zeros(len(sizes), dtype=bool)
+    for i in range(1, len(sizes)):
+        apart = np.flatnonzero(components[:i] != components[i])
+        close = apart[estimate_similarity(sketches[i], sizes[i], sketches[apart], sizes[apart]) >= similarity - DOUBT]
+        found[close] = True
+        found[i] |= len(close) > 0
+    return found
+
+
+def _open_pairs(bucket, ids, sizes, sketches, components, bands, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of one bucket in different components that finer sketches leave open; the first bucket that two texts share gives them."""
     pairs = []
     for i in range(1, len(ids)):
         apart = np.flatnonzero(components[:i] != components[i])
+        apart = apart[bands[i][(bands[apart] == bands[i]).argmax(axis=1)] == bucket]
         near = estimate_similarity(sketches[i], sizes[i], sketches[apart], sizes[apart])
-        pairs += [(j, ids[i]) for j in ids[apart[near >= similarity - DOUBT]]]
+        pairs += [(j, ids[i]) for j in ids[apart[near >= similarity - FINE_DOUBT]]]
     return pairs
 
 
-def _bucket_pairs(similarity: float):
-    """Stream rows sorted by bucket; a bucket's rows may span Arrow batches.
+def _column(table: pa.Table, name: str) -> np.ndarray:
+    """A column as an array; sketches and bands have one row per text."""
+    if name in ("sketch", "bands"):
+        flat = (np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint8) if name == "sketch"
+                else table.column(name).combine_chunks().flatten().to_numpy())
+        return flat.reshape(table.num_rows, -1)
+    return table.column(name).to_numpy()
+
+
+def _buckets(table: pa.Table) -> Iterator[slice]:
+    """Row ranges of the bucket parts that hold several texts."""
+    keys, parts = _column(table, "bucket"), _column(table, "part")
+    cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])) + 1
+    return (slice(a, z) for a, z in zip(np.append(0, cuts), np.append(cuts, len(keys))) if z - a > 1)
+
+
+def _as_pairs(pairs: list[tuple[int, int]]) -> pa.Table:
+    found = np.unique(np.array(pairs, dtype=np.int64).reshape(-1, 2), axis=0)
+    return pa.table({"a": found.min(axis=1), "b": found.max(axis=1)})
+
+
+def _first_candidates(table: pa.Table, similarity: float) -> pa.Table:
+    columns = [_column(table, c) for c in ("doc_id", "n_shingles", "sketch")]
+    return _as_pairs([pair for rows in _buckets(table) for pair in _pairs_of_bucket(*(c[rows] for c in columns), similarity)])
+
+
+def _open_texts(table: pa.Table, similarity: float) -> pa.Table:
+    columns = [_column(table, c) for c in ("n_shingles", "sketch", "component")]
+    found = np.zeros(table.num_rows, dtype=bool)
+    for rows in _buckets(table):
+        found[rows] = _has_open_partner(*(c[rows] for c in columns), similarity)
+    return table.select(["bucket", "part", "doc_id", "n_shingles", "component"]).filter(pa.array(found))
+
+
+def _open_candidates(table: pa.Table, similarity: float) -> pa.Table:
+    keys = _column(table, "bucket")
+    columns = [_column(table, c) for c in ("doc_id", "n_shingles", "sketch", "component", "bands")]
+    return _as_pairs([pair for rows in _buckets(table)
+                      for pair in _open_pairs(keys[rows.start], *(c[rows] for c in columns), similarity)])
 
-    Rows with a column ``component`` give all open pairs, others the first candidates.
-    """
-    def of(table: pa.Table):
-        keys = table.column("bucket").to_numpy()
-        parts = table.column("part").to_numpy()
-        ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        components = table.column("component").to_numpy() if "component" in table.column_names else None
-        cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])) + 1
-        pairs = []
-        for a, z in zip(np.append(0, cuts), np.append(cuts, len(keys))):
-            if z - a > 1:
-                bucket = ids[a:z], sizes[a:z], sketches[a:z]
-                pairs += (_pairs_of_bucket(*bucket, similarity) if components is None
-                          else _open_pairs(*bucket, components[a:z], similarity))
-        pairs = np.unique(np.array(pairs, dtype=np.int64).reshape(-1, 2), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], names=["a", "b"])
 
+def _compare(members: DataFrame, of, similarity: float, schema: str = "a long, b long") -> DataFrame:
+    """``of`` applied to whole bucket parts; the rows of one part may span Arrow batches."""
     def run(batches):
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table])
-            keys, parts = table.column("bucket").to_numpy(), table.column("part").to_numpy()
+            keys, parts = _column(table, "bucket"), _column(table, "part")
             done = np.flatnonzero((keys != keys[-1]) | (parts != parts[-1])) if len(keys) else []
             cut = int(done[-1]) + 1 if len(done) else 0
             if cut:
-                yield of(table.slice(0, cut))
+                yield from of(table.slice(0, cut), similarity).to_batches()
             held = table.slice(cut)
         if held is not None and held.num_rows:
-            yield of(held)
-    return run
+            yield from of(held, similarity).to_batches()
+
+    return members.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "doc_id").mapInArrow(run, schema)
 
 
 def _members(sets: DataFrame) -> DataFrame:
@@ -241,12 +281,6 @@ def _open_members(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.select("bucket", F.explode(parts).alias("part"), "doc_id", "n_shingles", "sketch", "component")
 
 
-def _compare(members: DataFrame, similarity: float) -> DataFrame:
-    """Distinct candidate pairs (a, b) of all buckets."""
-    return (members.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "doc_id")
-            .mapInArrow(_bucket_pairs(similarity), "a long, b long").distinct())
-
-
 def likely_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` whose doc_id is in ``ids``, and a few others: a filter of fixed size that no exchange precedes."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
@@ -270,16 +304,42 @@ def _full_sets(size: int):
     return run
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    full = store(likely_members(texts, wanted).join(wanted, "doc_id")
+def _sets_of(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """Rows (doc_id, shingles): the full sets of the texts in ``ids``."""
+    return store(likely_members(texts, ids).join(ids, "doc_id")
                  .mapInArrow(_full_sets(size), "doc_id long, shingles array<long>"), "full_sets")
+
+
+def _fine_sketches(batches):
+    for batch in batches:
+        sketches = [(set_sketch(s.values.to_numpy().view(np.uint64), FINE) // COARSE).astype(np.uint8).tobytes()
+                    for s in batch.column("shingles")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sketches, pa.binary())], names=["doc_id", "sketch"])
+
+
+def _confirmed(full: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     shared = F.size(F.array_intersect("one", "other"))
-    return (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
-            .select("a", "b", shared.alias("shared"), (F.size("one") + F.size("other") - shared).alias("total"))
-            .where(F.col("shared") * 100 >= F.col("total") * round(100 * similarity)).select("a", "b"))
+    return store(pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
+                 .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
+                 .select("a", "b", shared.alias("shared"), (F.size("one") + F.size("other") - shared).alias("total"))
+                 .where(F.col("shared") * 100 >= F.col("total") * round(100 * similarity)).select("a", "b"), "confirmed")
+
+
+def _first_links(texts: DataFrame, sets: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Confirmed links (a, b) among the first candidates."""
+    pairs = store(_compare(_members(sets), _first_candidates, similarity).distinct(), "pairs")
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    return _confirmed(_sets_of(texts, ids, size), pairs, similarity)
+
+
+def _open_links(texts: DataFrame, sets: DataFrame, roots: DataFrame, size: int, similarity: float) -> DataFrame:
+    """All confirmed links (a, b) between texts of different components."""
+    rows = store(_compare(_open_members(sets, roots), _open_texts, similarity,
+                          "bucket long, part long, doc_id long, n_shingles long, component long"), "open_texts")
+    full = _sets_of(texts, rows.select("doc_id").distinct(), size)
+    fine = full.mapInArrow(_fine_sketches, "doc_id long, sketch binary").join(sets.select("doc_id", "bands"), "doc_id")
+    return _confirmed(full, _compare(rows.join(fine, "doc_id"), _open_candidates, similarity).distinct(), similarity)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -326,11 +386,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     owners = store(owners, "shingle_sets")
     sets = sketched.where("n_shingles > 0").join(
         owners.select(F.col("owner").alias("doc_id"), *key), ["doc_id", *key], "left_semi").dropDuplicates(["doc_id"])
-    pairs = store(_compare(_members(sets), similarity), "pairs")
-    links = store(_confirmed(texts, pairs, shingle_words, similarity), "confirmed")
-    roots = connected_components(links)
-    rest = store(_compare(_open_members(sets, roots), similarity).join(pairs, ["a", "b"], "left_anti"), "open_pairs")
-    more = store(_confirmed(texts, rest, shingle_words, similarity), "confirmed")
+    roots = connected_components(_first_links(texts, sets, shingle_words, similarity))
+    more = _open_links(texts, sets, roots, shingle_words, similarity)
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(more))
     roots = roots.withColumnRenamed("doc_id", "owner")

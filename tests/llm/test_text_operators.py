@@ -64,11 +64,23 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 
 def test_second_pass_compares_all_texts_of_different_components():
-    shingles = np.arange(1, 400, dtype=np.uint64)
-    sketch = near_duplicates.set_sketch(text_blocks.mix(shingles)) // near_duplicates.COARSE
-    ids, sizes, sketches = np.arange(20), np.full(20, len(shingles)), np.tile(sketch.astype(np.uint8), (20, 1))
-    pairs = near_duplicates._open_pairs(ids, sizes, sketches, ids % 2, 0.8)
+    shingles = text_blocks.mix(np.arange(1, 400, dtype=np.uint64))
+    sketch = (near_duplicates.set_sketch(shingles, near_duplicates.FINE) // near_duplicates.COARSE).astype(np.uint8)
+    ids, sizes, sketches, bands = np.arange(20), np.full(20, len(shingles)), np.tile(sketch, (20, 1)), np.tile([5, 6], (20, 1))
+    pairs = near_duplicates._open_pairs(5, ids, sizes, sketches, ids % 2, bands, 0.8)
     assert sorted(pairs) == [(a, b) for a in range(20) for b in range(a + 1, 20) if a % 2 != b % 2]
+    assert near_duplicates._open_pairs(6, ids, sizes, sketches, ids % 2, bands, 0.8) == []
+    assert near_duplicates._has_open_partner(sizes, sketches[:, :near_duplicates.REGISTERS], ids % 2, 0.8).all()
+
+
+def test_fine_sketches_estimate_similarity_closely():
+    draw, errors = np.random.default_rng(3), []
+    for _ in range(200):
+        pool = draw.integers(0, 1 << 63, 1100, dtype=np.uint64)
+        one, other = pool[:1000], pool[100:]
+        a, b = ((near_duplicates.set_sketch(s, near_duplicates.FINE) // near_duplicates.COARSE).astype(np.uint8) for s in (one, other))
+        errors.append(near_duplicates.estimate_similarity(a, 1000, b[None], np.array([1000]))[0] - 900 / 1100)
+    assert np.abs(errors).max() < near_duplicates.FINE_DOUBT
 
 
 def test_sets_of_different_components_meet_in_bounded_parts(spark, monkeypatch):
