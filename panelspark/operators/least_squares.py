@@ -1,16 +1,16 @@
-"""Ordinary least squares through the normal equations, for rank-deficient designs.
+"""Least squares with optional penalties, solved exactly from the cross-products of the features.
 
 One-hot indicators that sum to one, and calendar columns spanned by the month indicators,
 make the design singular, so Cholesky-based solvers fail and iterative ones stop short.
-The cross-product matrix ``[1 X]' [1 X]`` is accumulated per partition with NumPy (Arrow
-batches), the partial matrices (p x p numbers each, independent of the row count) are
-summed, and the minimum-norm solution is taken by a pseudo-inverse. Fitted values of a
-least-squares problem are unique even when coefficients are not.
+The cross-products of ``[1 X y]`` are accumulated per partition with NumPy (Arrow batches) and
+summed by matrix row, so the driver receives one matrix whatever the number of rows and
+partitions. Fitted values are unique even when coefficients are not.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
@@ -31,14 +31,57 @@ class _HasCoefficients(Params):
     interceptValue = Param(Params._dummy(), "interceptValue", "fitted intercept", TypeConverters.toFloat)
 
 
+def solve_penalized(gram: np.ndarray, xty: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    """The ``w`` that minimizes ``w'Gw/2 - w'c + l1*|w|_1 + l2*|w|^2/2``.
+
+    With an L1 penalty an active set is kept: coefficients with known signs, solved for in one
+    step that stops where the first one reaches zero and leaves the set. Once the set is solved,
+    the coefficient that breaks the optimality condition most joins it, until none does.
+    """
+    h = gram + l2 * np.eye(len(xty))
+    w = np.linalg.pinv(h, rcond=RCOND, hermitian=True) @ xty
+    if l1 == 0:
+        return w
+    signs = np.sign(w)
+    for _ in range(100 * len(w)):
+        on = np.flatnonzero(signs)
+        values, vectors = np.linalg.eigh(h[np.ix_(on, on)])
+        pull = vectors.T @ ((xty - h @ w)[on] - l1 * signs[on])
+        flat = values <= RCOND * max(values.max(initial=0), 1e-300)
+        # Along flat directions only the penalty changes, so they are followed up to the next zero.
+        slide = np.abs(pull[flat]).max(initial=0) > 1e-3 * l1
+        step = vectors[:, flat] @ pull[flat] if slide else vectors[:, ~flat] @ (pull[~flat] / values[~flat])
+        shrinking = signs[on] * step < 0
+        reach = np.full(len(on), np.inf)
+        reach[shrinking] = np.abs(w[on][shrinking] / step[shrinking])
+        first = reach.min(initial=np.inf)
+        if slide or first < 1:
+            w[on] += first * step
+            gone = on[reach == first]
+            w[gone] = signs[gone] = 0
+            continue
+        w[on] += step
+        slope = np.where(signs == 0, xty - h @ w, 0)
+        worst = np.abs(slope).argmax()
+        if abs(slope[worst]) <= l1 * (1 + 1e-4):
+            return w
+        signs[worst] = np.sign(slope[worst])
+    raise ArithmeticError("the penalized fit did not settle")
+
+
 class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable,
                    DefaultParamsWritable):
-    """Unpenalized least squares with an intercept, exact for singular designs."""
+    """Minimizes ``sum(r^2)/(2n) + l1*|w|_1 + (l2 + l2Total/n)*|w|^2/2`` with a free intercept."""
+
+    l1 = Param(Params._dummy(), "l1", "weight of the absolute coefficients", TypeConverters.toFloat)
+    l2 = Param(Params._dummy(), "l2", "weight of the squared coefficients", TypeConverters.toFloat)
+    l2Total = Param(Params._dummy(), "l2Total", "as l2, for the sum over all rows", TypeConverters.toFloat)
 
     @keyword_only
-    def __init__(self, *, featuresCol="features", labelCol="value", predictionCol="prediction"):
+    def __init__(self, *, featuresCol="features", labelCol="value", predictionCol="prediction", l1=0.0, l2=0.0, l2Total=0.0):
         super().__init__()
         self._set(**self._input_kwargs)
+        self._setDefault(l1=0.0, l2=0.0, l2Total=0.0)
 
     def _fit(self, df: DataFrame) -> "LeastSquaresModel":
         feats, label = self.getFeaturesCol(), self.getLabelCol()
@@ -46,30 +89,30 @@ class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Def
                  .filter(F.col("y").isNotNull())
 
         def partial(batches):
-            import pandas as pd
-            gram, xty, n = None, None, 0
+            total = None
             for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = np.column_stack([np.ones(len(pdf)), np.stack(pdf["x"].to_numpy())])
-                y = pdf["y"].to_numpy()
-                g, v = x.T @ x, x.T @ y
-                gram = g if gram is None else gram + g
-                xty = v if xty is None else xty + v
-                n += len(pdf)
-            if gram is not None:
-                yield pd.DataFrame({"gram": [gram.ravel().tolist()], "xty": [xty.tolist()], "n": [n]})
+                if len(pdf):
+                    x = np.column_stack([np.ones(len(pdf)), np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy()])
+                    total = x.T @ x if total is None else total + x.T @ x
+            if total is not None:
+                yield pd.DataFrame({"line": range(len(total)), "cells": list(total)})
+
+        def add(lines: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"line": lines["line"][:1], "cells": [np.sum(lines["cells"].to_list(), axis=0)]})
 
         ship_package(df.sparkSession)
-        parts = rows.mapInPandas(partial, "gram array<double>, xty array<double>, n long").collect()
-        if not parts:
+        schema = "line int, cells array<double>"
+        lines = rows.mapInPandas(partial, schema).groupBy("line").applyInPandas(add, schema).collect()
+        if not lines:
             raise ValueError("no rows with a label to fit")
-        p1 = len(parts[0]["xty"])
-        gram = sum(np.array(r["gram"]).reshape(p1, p1) for r in parts)
-        xty = sum(np.array(r["xty"]) for r in parts)
-        beta = np.linalg.pinv(gram, rcond=RCOND, hermitian=True) @ xty
+        products = np.array([r["cells"] for r in sorted(lines, key=lambda r: r["line"])])
+        n = products[0, 0]
+        mean = products[0, 1:] / n
+        spread = products[1:, 1:] / n - np.outer(mean, mean)
+        w = solve_penalized(spread[:-1, :-1], spread[:-1, -1], self.getOrDefault("l1"),
+                            self.getOrDefault("l2") + self.getOrDefault("l2Total") / n)
         model = LeastSquaresModel(featuresCol=feats, labelCol=label, predictionCol=self.getPredictionCol())
-        model._set(coefficientList=[float(b) for b in beta[1:]], interceptValue=float(beta[0]))
+        model._set(coefficientList=[float(b) for b in w], interceptValue=float(mean[-1] - mean[:-1] @ w))
         return model
 
 

@@ -1,16 +1,10 @@
-"""Regression candidates as ``pyspark.ml`` pipelines: encoding stages followed by one MLlib regressor.
+"""Regression candidates as ``pyspark.ml`` pipelines: encoding stages followed by one regressor.
 
-Penalties follow the usual least-squares objectives; MLlib's parameters are converted so
-that the fitted coefficients equal those objectives' minimizers:
+The linear ones minimize these objectives over residuals r, exactly and with a free intercept:
 
-- ridge, ``sum(r^2) + alpha * |w|^2``: ``regParam = alpha * sd_y / n``, pure L2;
-- lasso, ``sum(r^2) / (2n) + alpha * |w|_1``: ``regParam = alpha``, pure L1;
-- elastic net, ``sum(r^2) / (2n) + alpha*rho*|w|_1 + alpha*(1-rho)/2*|w|^2``:
-  ``regParam = alpha*rho + alpha*(1-rho)*sd_y`` and ``elasticNetParam = alpha*rho / regParam``,
-
-where ``sd_y`` is the population deviation of the label on the fitted rows: MLlib scales
-the label by it before applying the L2 part. Features are not re-standardized by MLlib,
-because the encoding stages already scaled them.
+- ridge: ``sum(r^2) + alpha * |w|^2``;
+- lasso: ``sum(r^2) / (2n) + alpha * |w|_1``;
+- elastic net: ``sum(r^2) / (2n) + alpha*rho*|w|_1 + alpha*(1-rho)/2*|w|^2``.
 """
 
 from __future__ import annotations
@@ -18,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,29 +51,19 @@ def default_candidates(trees: int = 300) -> list[Candidate]:
     ]
 
 
-def label_std(df: DataFrame, label: str = TARGET) -> tuple[int, float]:
-    """Row count and population deviation of the label."""
-    row = df.agg(F.count(label).alias("n"), F.stddev_pop(label).alias("sd")).first()
-    return row["n"], (row["sd"] or 0.0)
-
-
-def regressor(candidate: Candidate, n: int, sd_y: float, label: str = TARGET):
-    """The MLlib regressor of a candidate; linear penalties converted as in the module docstring."""
+def regressor(candidate: Candidate, label: str = TARGET):
+    """The unfitted regressor of a candidate."""
     p = candidate.params
     common = {"featuresCol": "features", "labelCol": label, "predictionCol": "prediction"}
     if candidate.name == "linear":
-        return LeastSquares(featuresCol="features", labelCol=label, predictionCol="prediction")
+        return LeastSquares(**common)
     if candidate.name == "ridge":
-        reg = p.get("alpha", 1.0) * sd_y / max(n, 1)
-        return LinearRegression(regParam=reg, elasticNetParam=0.0, standardization=False, **common)
+        return LeastSquares(l2Total=p.get("alpha", 1.0), **common)
     if candidate.name == "lasso":
-        return LinearRegression(regParam=p.get("alpha", 0.001), elasticNetParam=1.0, standardization=False,
-                                maxIter=p.get("max_iter", 10000), tol=1e-12, **common)
+        return LeastSquares(l1=p.get("alpha", 0.001), **common)
     if candidate.name == "elastic_net":
         a, rho = p.get("alpha", 0.001), p.get("l1_ratio", 0.5)
-        reg = a * rho + a * (1 - rho) * sd_y
-        return LinearRegression(regParam=reg, elasticNetParam=(a * rho / reg) if reg > 0 else 0.0,
-                                standardization=False, maxIter=p.get("max_iter", 10000), tol=1e-12, **common)
+        return LeastSquares(l1=a * rho, l2=a * (1 - rho), **common)
     if candidate.name == "random_forest":
         depth = p.get("depth", DEFAULT_FOREST_DEPTH)
         return RandomForestRegressor(numTrees=p.get("trees", 200), maxMemoryInMB=1024,
@@ -98,16 +82,14 @@ def fit_model(rows: DataFrame, candidate: Candidate, numeric=MODEL_NUMERIC, cate
               label: str = TARGET) -> PipelineModel:
     """Fit encoding and regressor on ``rows`` (rows with a NULL label are dropped first)."""
     rows = rows.filter(F.col(label).isNotNull())
-    n, sd = label_std(rows, label)
-    pipeline = Pipeline(stages=encoding_stages(numeric, categorical) + [regressor(candidate, n, sd, label)])
+    pipeline = Pipeline(stages=encoding_stages(numeric, categorical) + [regressor(candidate, label)])
     return pipeline.fit(rows)
 
 
 def fit_prepared(prep_model: PipelineModel, encoded: DataFrame, candidate: Candidate,
                  label: str = TARGET) -> PipelineModel:
     """Fit only the regressor on rows already encoded by ``prep_model``; returns the joint pipeline."""
-    n, sd = label_std(encoded, label)
-    reg = regressor(candidate, n, sd, label).fit(encoded)
+    reg = regressor(candidate, label).fit(encoded)
     return PipelineModel(stages=[*prep_model.stages, reg])
 
 

@@ -14,6 +14,7 @@ from panelspark.operators import evaluation as ev
 from panelspark.operators import forecast as fc
 from panelspark.operators.models import Candidate, coefficient_ranking, fit_model, score
 from panelspark.operators.preprocess import ModeImputer, NumericPreparer, encoding_pipeline
+from panelspark.plans import model_jobs
 
 
 def test_median_and_mode_imputation(spark):
@@ -89,6 +90,18 @@ def test_l1_fits_reach_the_objective_minimum(planted, name, params):
         assert _lasso_objective(x, y, w + dw, b + rng.normal(0, 1e-3), params["alpha"], rho) >= best - 1e-12
 
 
+@pytest.mark.parametrize("name,l1,l2", [("lasso", 0.001, 0.0), ("elastic_net", 0.0005, 0.0005)])
+def test_l1_fits_of_the_stored_panel_meet_the_optimality_conditions(spark, sf_small, name, l1, l2):
+    rows = model_jobs.model_rows(spark, sf_small)
+    model = fit_model(rows, Candidate(name))
+    x, y, pred = _design(model, rows)
+    w = model.stages[-1].coefficients.toArray()
+    slope = (x - x.mean(0)).T @ (y - pred) / len(y) - l2 * w
+    noise = 1e-12 * np.abs(y).max() * len(w)
+    assert np.allclose(slope[w != 0], l1 * np.sign(w[w != 0]), rtol=1e-3, atol=noise)
+    assert np.abs(slope[w == 0]).max(initial=0) <= l1 * 1.001 + noise
+
+
 def test_saved_pipeline_scores_identically(planted, tmp_path):
     model = fit_model(planted, Candidate("linear"), numeric=["x1", "x2"], categorical=["g"])
     path = str(tmp_path / "model")
