@@ -186,8 +186,8 @@ def skewness_table(before: DataFrame, after: DataFrame, cols, after_null_if_nega
     before_r = round_half_even(F.col("before"), 3)
     out = j.select("column", before_r.alias("before"), round_half_even(after_col, 3).alias("after"),
                    F.abs(F.col("before")).alias("_abs"))
-    band = (F.when(F.col("before").isNull(), F.lit(None).cast("string"))
-            .when(F.abs("before") < 1, "low").when(F.abs("before") < 2, "medium").otherwise("high"))
+    band = (F.when(F.col("_abs").isNull(), F.lit(None).cast("string"))
+            .when(F.col("_abs") < 1, "low").when(F.col("_abs") < 2, "medium").otherwise("high"))
     w = Window.orderBy(F.col("_abs").desc_nulls_last(), F.col("column"))
     return out.withColumn("band", band).withColumn("rank", F.row_number().over(w).cast("int")).drop("_abs")
 
@@ -207,7 +207,7 @@ def box_stats(df: DataFrame, value: str, by: str, approx: bool = False) -> DataF
     iqr = F.col("q3") - F.col("q1")
     stats = stats.withColumn("lo", F.col("q1") - 1.5 * iqr).withColumn("hi", F.col("q3") + 1.5 * iqr)
     v = F.col("v")
-    tails = (rows.join(F.broadcast(stats.select("grp", "lo", "hi")), "grp")
+    tails = (rows.join(stats.select("grp", "lo", "hi"), "grp")
              .groupBy("grp").agg(F.min(F.when(v >= F.col("lo"), v)).alias("low_whisker"),
                                  F.max(F.when(v <= F.col("hi"), v)).alias("high_whisker"),
                                  F.count_if((v < F.col("lo")) | (v > F.col("hi"))).alias("outliers"))
@@ -284,11 +284,29 @@ def grouped_correlation(df: DataFrame, cols, groupings: dict) -> DataFrame:
     return long.groupBy("grouping", "grp", "x", "y").agg(*_pair_stats(long))
 
 
+def _with_target(grouped: DataFrame, target: str) -> DataFrame:
+    """Rows (grouping, grp, feature, corr): the correlations of ``target`` with each feature."""
+    return grouped.filter((F.col("x") == target) | (F.col("y") == target)).select(
+        "grouping", "grp", F.when(F.col("x") == target, F.col("y")).otherwise(F.col("x")).alias("feature"), "corr")
+
+
+def strongest_features(grouped: DataFrame, target: str) -> DataFrame:
+    """The features with the strongest positive and negative correlation with ``target`` in each group.
+
+    Correlations are compared to 9 decimals, ties go to the first name; without one of that sign
+    the feature is null.
+    """
+    corr = F.round("corr", 9)
+    rows = _with_target(grouped, target).groupBy("grouping", "grp").agg(
+        F.min(F.when(corr > 0, F.struct((-corr).alias("order"), "feature", "corr"))).alias("up"),
+        F.min(F.when(corr < 0, F.struct(corr.alias("order"), "feature", "corr"))).alias("down"))
+    return rows.select("grouping", "grp", F.col("up.feature").alias("positive"), F.col("up.corr").alias("positive_corr"),
+                       F.col("down.feature").alias("negative"), F.col("down.corr").alias("negative_corr"))
+
+
 def correlation_leaderboard(grouped: DataFrame, target: str) -> DataFrame:
     """Features ranked by their unweighted mean correlation with ``target`` over all groups."""
-    with_target = grouped.filter((F.col("x") == target) | (F.col("y") == target)).select(
-        F.when(F.col("x") == target, F.col("y")).otherwise(F.col("x")).alias("feature"), "corr")
-    board = with_target.groupBy("feature").agg(F.avg("corr").alias("mean_corr"),
+    board = _with_target(grouped, target).groupBy("feature").agg(F.avg("corr").alias("mean_corr"),
                                                 F.count("corr").alias("groups"))
     w = Window.orderBy(F.col("mean_corr").desc_nulls_last(), F.col("feature"))
     return board.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 BINS = 1024
 MAX_BRACKET = 200_000
-MAX_ROUNDS = 16
 
 
 def _long(df: DataFrame, cols, groups) -> DataFrame:
@@ -55,7 +54,7 @@ def exact_quantiles(df: DataFrame, cols, probs, groups=(), max_bracket: int = MA
         ranks.append(F.struct(F.lit(2 * i + 1).alias("_qt"), F.least(first + 1, F.col("n") - 1).alias("_qr")))
     targets = (stats.select(*keys, "n", "_qlo", "_qhi", F.inline(F.array(*ranks)))
                .withColumn("_qbelow", F.lit(0).cast("long")).withColumn("_qinside", F.col("n"))).persist()
-    for _ in range(MAX_ROUNDS):
+    while True:  # ends: the smallest and largest value of a bracket never share a bin
         wide = targets.filter((F.col("_qinside") > max_bracket) & (F.col("_qlo") < F.col("_qhi")))
         if wide.isEmpty():
             break

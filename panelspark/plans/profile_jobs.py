@@ -273,6 +273,33 @@ def correlation_leaderboard_job(spark, data_dir):
     return profile.correlation_leaderboard(grouped_correlation_job(spark, data_dir), TARGET)
 
 
+def strongest_features_job(spark, data_dir):
+    """Per season group, the features that move most with and most against overnight stays."""
+    return profile.strongest_features(grouped_correlation_job(spark, data_dir), TARGET)
+
+
+_TARGET_CORRELATIONS = f"""
+WITH c AS (SELECT grouping, grp, CASE WHEN x = '{TARGET}' THEN y ELSE x END AS feature, corr
+           FROM ({GROUPED_CORRELATION_SQL}) WHERE x = '{TARGET}' OR y = '{TARGET}')
+"""
+
+CORRELATION_LEADERBOARD_SQL = _TARGET_CORRELATIONS + """
+SELECT feature, avg(corr) AS mean_corr, count(corr) AS groups,
+  row_number() OVER (ORDER BY avg(corr) DESC NULLS LAST, feature)::INTEGER AS rank
+FROM c GROUP BY feature
+"""
+
+STRONGEST_FEATURES_SQL = _TARGET_CORRELATIONS + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY grouping, grp ORDER BY round(corr, 9) DESC NULLS LAST, feature) AS up,
+        row_number() OVER (PARTITION BY grouping, grp ORDER BY round(corr, 9) NULLS LAST, feature) AS down FROM c)
+SELECT grouping, grp, max(feature) FILTER (up = 1 AND round(corr, 9) > 0) AS positive,
+  max(corr) FILTER (up = 1 AND round(corr, 9) > 0) AS positive_corr,
+  max(feature) FILTER (down = 1 AND round(corr, 9) < 0) AS negative,
+  max(corr) FILTER (down = 1 AND round(corr, 9) < 0) AS negative_corr
+FROM r GROUP BY grouping, grp
+"""
+
+
 def histogram_job(spark, data_dir, cols=("value",), bins="auto"):
     """Equal-width histograms of the chosen columns, empty bins included."""
     return profile.histogram(panel(spark, data_dir, cols), cols, bins=bins)

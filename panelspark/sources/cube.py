@@ -129,16 +129,16 @@ def latest_fetch(valid: DataFrame) -> DataFrame:
                     F.col("w.doc_id").alias("doc_id")))
 
 
-def ingest_cubes(docs: DataFrame, max_broadcast_docs: int = 2_000_000):
+def ingest_cubes(docs: DataFrame):
     """Decode the latest valid fetch of every request.
 
     Returns ``(cells, quarantine)``: the cell rows (with ``dataset``, ``request`` and
     ``fetched_at`` for later merges) and the rejected documents with their reason.
 
     Validation first runs on every document but keeps only light columns, which are
-    persisted. The winning ``doc_id``s then select raw documents by a semi-join that is
-    broadcast when their checked count allows it, so document bodies are not shuffled;
-    only the winners are decoded.
+    persisted. The winning ``doc_id``s then select raw documents by a semi-join, which Spark
+    broadcasts if they turn out small enough, so that document bodies are not shuffled; only
+    the winners are decoded.
     """
     docs = docs.select("doc_id", "dataset", "request", "fetched_at", "body")
     light = (validate_documents(docs)
@@ -146,8 +146,6 @@ def ingest_cubes(docs: DataFrame, max_broadcast_docs: int = 2_000_000):
              .persist())
     quarantine = light.filter(F.col("reason").isNotNull())
     winners = latest_fetch(light.filter(F.col("reason").isNull())).select("doc_id")
-    if light.count() <= max_broadcast_docs:
-        winners = F.broadcast(winners)
     kept = validate_documents(docs.join(winners, "doc_id", "left_semi"))
     cells = decode_cells_with(kept, ("dataset", "request", "fetched_at"))
     return cells, quarantine

@@ -164,3 +164,15 @@ def test_box_stats_of_a_group_without_values(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", None)], "g string, v double")
     empty = profile.box_stats(df, "v", "g").where("grp = 'b'").first()
     assert empty["n"] == 0 and empty["outliers"] is None
+
+
+def test_constant_string_columns_are_dropped_unless_kept(spark):
+    rows = spark.createDataFrame([("k", "a", "x", None, 1), ("k", "a", "y", None, 1)], "key string, c string, d string, e string, n int")
+    assert profile.drop_constant_columns(rows, keep=("key",)).columns == ["key", "d", "n"]
+    assert profile.feature_roles(rows, "n") == {"numeric": [], "categorical": ["key", "c", "d", "e"]}
+
+
+def test_strongest_features_of_a_group_without_negative_correlations(spark):
+    grouped = spark.createDataFrame([("s", "g", "v", "b", 0.5), ("s", "g", "a", "v", 0.5), ("s", "g", "v", "c", None), ("s", "g", "a", "b", -1.0)],
+                                    "grouping string, grp string, x string, y string, corr double")
+    assert [tuple(r) for r in profile.strongest_features(grouped, "v").collect()] == [("s", "g", "a", 0.5, None, None)]
