@@ -44,6 +44,8 @@ TRIES = 6
 FILTER_WORDS = 1 << 17
 #: An estimate from 180 registers is off by 0.03 (one standard deviation) at similarity 0.8.
 DOUBT, SURE = 0.09, 0.08
+#: Margin of the second pass, which no later step makes up for; finer sketches sort out the extra pairs.
+WIDE_DOUBT = 0.135
 #: Registers of the finer sketches, and four standard deviations of their estimates.
 FINE, FINE_DOUBT = 2048, 0.036
 #: Estimates further apart than this, two standard deviations, leave no doubt which of two pairs is closer.
@@ -162,7 +164,7 @@ def _has_open_partner(sizes, sketches, components, similarity: float) -> np.ndar
     found = np.zeros(len(sizes), dtype=bool)
     for i in range(1, len(sizes)):
         apart = np.flatnonzero(components[:i] != components[i])
-        close = apart[estimate_similarity(sketches[i], sizes[i], sketches[apart], sizes[apart]) >= similarity - DOUBT]
+        close = apart[estimate_similarity(sketches[i], sizes[i], sketches[apart], sizes[apart]) >= similarity - WIDE_DOUBT]
         found[close] = True
         found[i] |= len(close) > 0
     return found

@@ -63,6 +63,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(kept.doc_id) == sorted(set(root)) and len(kept.columns) == 6
 
 
+@pytest.mark.parametrize("name", [1421, 3964])
+def test_pairs_with_low_estimates_are_linked(spark, name):
+    """These texts have 0.8 of their shingles in common, but their short sketches suggest 0.69 and 0.68."""
+    one = [f"w{name}x{i}" for i in range(111)]
+    other = ["new" + w if i in (20, 50, 80) else w for i, w in enumerate(one)]
+    found = near_duplicates.near_duplicates(documents(spark, [" ".join(one), " ".join(other)]), shingle_words=4)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_second_pass_compares_all_texts_of_different_components():
     shingles = text_blocks.mix(np.arange(1, 400, dtype=np.uint64))
     sketch = (near_duplicates.set_sketch(shingles, near_duplicates.FINE) // near_duplicates.COARSE).astype(np.uint8)
