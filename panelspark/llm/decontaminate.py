@@ -5,10 +5,14 @@ most k edits keeps at least n - Q + 1 - k*Q of the item's q-grams, and all of th
 diagonals (place in the document minus place in the item) that differ by at most k. Regions
 with that many shared q-grams in such a band are aligned with the item; only those within the
 edit budget count.
+
+A leak is a whole item, or a passage of PASSAGE characters or more of a longer one. Short items
+are too easily met by chance with edits, so their exact words must stand in the document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.storage import read_table
-from panelspark.llm.text_blocks import LOOSE, fold, mix, text_blocks, text_buffers
+from panelspark.llm.text_blocks import LOOSE, fold, mix, shingle_hashes, text_blocks, text_buffers, word_hashes
 from panelspark.session import ship_package
 
 Q = 10
-#: Items with fewer characters are too common as plain phrases to prove a leak.
+#: Items with fewer characters are searched as exact phrases of whole words.
 SHORTEST = 40
-#: Longer items are searched in windows of this many characters that overlap by half.
+#: Any verbatim passage of this many characters, about 13 words, holds a whole short window.
+PASSAGE = 80
+SHORT_WINDOW, STRIDE = 60, 20
+#: Longer items are also searched in windows of this many characters that overlap by half.
 WINDOW = 240
 #: Characters of benchmark text searched for in one pass over the documents.
-PASS_CHARS = 16_000_000
+PASS_CHARS = 7_000_000
 
 
 class Probes(NamedTuple):
@@ -38,6 +45,7 @@ class Probes(NamedTuple):
     grams: np.ndarray
     places: np.ndarray
     owners: np.ndarray
+    phrases: dict[int, dict[int, set[int]]]
 
 
 def plain_text(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,15 +66,26 @@ def gram_hashes(body: np.ndarray) -> np.ndarray:
 
 
 def make_probes(items: list[tuple[int, str]], edit_share: float) -> Probes:
-    """Index the windows of benchmark items; the edit budget is a share of a window's length."""
-    owners, texts = [], []
+    """Index the windows of benchmark items; the edit budget is a share of a window's length.
+
+    An item's long windows come before its short ones. Short items go to ``phrases``: by number
+    of words and hash, the items that read so.
+    """
+    owners, texts, phrases = [], [], {}
     for item, text in items:
-        _, body = plain_text(*text_buffers(pa.array([text], pa.string())))
-        body = body.tobytes().strip()
-        last = max(0, len(body) - WINDOW)
-        for at in sorted({*range(0, last, WINDOW // 2), last}) if len(body) >= SHORTEST else []:
-            owners.append(item)
-            texts.append(body[at:at + WINDOW])
+        buffers = text_buffers(pa.array([text], pa.string()))
+        body = plain_text(*buffers)[1].tobytes().strip()
+        if len(body) < SHORTEST:
+            words, counts = word_hashes(*buffers, LOOSE)
+            if len(words):
+                phrase = int(shingle_hashes(words, counts, len(words))[0][0])
+                phrases.setdefault(len(words), {}).setdefault(phrase, set()).add(item)
+            continue
+        for window, step in ((WINDOW, WINDOW // 2), (SHORT_WINDOW, STRIDE))[:1 + (len(body) >= PASSAGE)]:
+            last = max(0, len(body) - window)
+            for at in sorted({*range(0, last, step), last}):
+                owners.append(item)
+                texts.append(body[at:at + window])
     length = np.array([len(t) for t in texts], dtype=np.int64)
     budget = np.minimum((length * edit_share).astype(np.int64), (length - Q) // Q)
     hashes = [gram_hashes(np.frombuffer(t, np.uint8)) for t in texts]
@@ -74,7 +93,8 @@ def make_probes(items: list[tuple[int, str]], edit_share: float) -> Probes:
     order = np.argsort(grams, kind="stable")
     places = np.concatenate([np.arange(len(h)) for h in hashes]) if hashes else np.zeros(0, np.int64)
     owner = np.repeat(np.arange(len(texts)), [len(h) for h in hashes]).astype(np.int64)
-    return Probes(np.array(owners, np.int64), texts, budget, length - Q + 1 - budget * Q, grams[order], places[order], owner[order])
+    return Probes(np.array(owners, np.int64), texts, budget, length - Q + 1 - budget * Q, grams[order], places[order], owner[order],
+                  phrases)
 
 
 def edit_distance(pattern: np.ndarray, region: np.ndarray) -> int:
@@ -105,29 +125,47 @@ def _band_hits(hashes: np.ndarray, probes: Probes, seen: np.ndarray, shift: np.u
     return probe[start[full]], diagonal[start[full]]
 
 
+def _phrase_hits(offsets: np.ndarray, data: np.ndarray, phrases: dict[int, dict[int, set[int]]]) -> Iterator[tuple[int, int]]:
+    """Text and item of every short item whose exact words stand in a text."""
+    words, counts = word_hashes(offsets, data, LOOSE) if phrases else (None, None)
+    for size, items in phrases.items():
+        runs, each = shingle_hashes(words, counts, size)
+        at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+        for text, run in zip(np.searchsorted(np.cumsum(each), at, side="right").tolist(), runs[at].tolist()):
+            yield from ((text, item) for item in items[run])
+
+
 def leaked_items(offsets: np.ndarray, data: np.ndarray, probes: Probes) -> list[tuple[int, int, int]]:
-    """Rows (text, item, edits) for every benchmark item found in the given texts."""
+    """Rows (text, item, edits) for every benchmark item found in the given texts.
+
+    Edits are those of the best long window, or of the best short one if only a passage is there.
+    """
     bits = max(16, int(len(probes.grams)).bit_length() + 5)
     shift, seen = np.uint64(64 - bits), np.zeros(1 << bits, dtype=bool)
     seen[probes.grams >> shift] = True
-    found: dict[tuple[int, int], int] = {}
+    found: dict[tuple[int, int], tuple[int, int]] = {}
     for first, last in text_blocks(offsets):
+        for text, item in _phrase_hits(offsets[first:last + 1], data, probes.phrases):
+            found[first + text, item] = 0, 0
         bounds, body = plain_text(offsets[first:last + 1], data)
         if len(body) < Q or not len(probes.grams):
             continue
         done = {}
-        for probe, diagonal in zip(*map(np.ndarray.tolist, _band_hits(gram_hashes(body), probes, seen, shift))):
-            text = int(np.searchsorted(bounds, max(diagonal, 0) + probes.budget[probe] + 1, side="right")) - 1
+        hits, diagonals = _band_hits(gram_hashes(body), probes, seen, shift)
+        texts = np.searchsorted(bounds, np.maximum(diagonals, 0) + probes.budget[hits] + 1, side="right") - 1
+        for probe, diagonal, text in zip(hits.tolist(), diagonals.tolist(), texts.tolist()):
             spare, pattern = int(probes.budget[probe]), probes.texts[probe]
+            key = first + text, int(probes.items[probe])
+            if key in found and -len(pattern) > found[key][0]:
+                continue
             if diagonal <= done.get((text, probe), -1):
                 continue
             done[text, probe] = diagonal + spare
             region = body[max(diagonal - spare, bounds[text]):min(diagonal + len(pattern) + 2 * spare, bounds[text + 1])]
             edits = 0 if pattern in region.tobytes() else edit_distance(np.frombuffer(pattern, np.uint8), region)
             if edits <= spare:
-                key = first + text, int(probes.items[probe])
-                found[key] = min(edits, found.get(key, edits))
-    return [(text, item, edits) for (text, item), edits in sorted(found.items())]
+                found[key] = min((-len(pattern), edits), found.get(key, (0, 0)))
+    return [(text, item, edits) for (text, item), (_, edits) in sorted(found.items())]
 
 
 def _passes(benchmark: DataFrame, edit_share: float):
@@ -140,11 +178,11 @@ def _passes(benchmark: DataFrame, edit_share: float):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08) -> DataFrame:
-    """Rows (doc_id, item_id, edits): every benchmark item that a document contains.
+    """Rows (doc_id, item_id, edits): every benchmark item that a document contains or quotes.
 
-    Up to ``edit_share`` of an item's characters may differ. Letter case, punctuation and white
-    space do not count. Null and empty texts hold nothing; items shorter than SHORTEST characters
-    are not searched for. Repeated rows give repeated results.
+    A quote of PASSAGE characters is enough. Up to ``edit_share`` of the characters may differ, but
+    none of an item shorter than SHORTEST. Letter case, punctuation and white space do not count.
+    Null and empty texts hold nothing. Repeated rows give repeated results.
     """
     ship_package(docs.sparkSession)
     rows, out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), None

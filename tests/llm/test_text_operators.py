@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelspark.llm import (chat_format, decontaminate, html_text, language, mixing, near_duplicates, personal_data,
@@ -124,6 +125,16 @@ def test_benchmark_passages_are_found(spark, edits):
     assert decontaminate.drop_leaks(docs, bench).count() == docs.count() - 1
 
 
+def test_quotes_and_short_items_are_found():
+    item = " ".join(f"{w}{i % 7}" for i, w in enumerate(words(5, 90).split()))
+    probes = decontaminate.make_probes([(1, item), (2, item[:200]), (3, "What is rho?"), (4, "pi")], 0.08)
+    quotes = [f"{words(k, 50, 'one two three')} {item[k:k + 82]} {words(k, 50, 'four five')}" for k in range(0, 118, 3)]
+    texts = [*quotes, "So: what is RHO", "what is rhombic", "spin what", "is rho pi"]
+    found = decontaminate.leaked_items(*text_blocks.text_buffers(pa.array(texts)), probes)
+    n = len(quotes)
+    assert [(t, i) for t, i, _ in found] == [(t, i) for t in range(n) for i in (1, 2)] + [(n, 3), (n + 3, 4)]
+
+
 def test_toxicity_learns_words_and_keeps_clean_texts(spark):
     # "zork" stands in for an insult in these made-up texts.
     texts = [words(i, 40) + (" zork " if i % 4 == 0 else " ") + words(i + 999, 40) for i in range(400)]
