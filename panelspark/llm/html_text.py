@@ -32,6 +32,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without readable text: their content is skipped up to the end tag.
 SILENT = frozenset("script style title textarea noscript template iframe object svg math select option button head".split())
+#: Of these, the ones whose content is plain characters: without an end tag they reach to the end of the page.
+RAW = frozenset("script style title textarea iframe".split())
 #: Their start tag ends an open element of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -48,6 +50,8 @@ FEATURES = ("depth", "text", "own_text", "link_share", "tags_per_text", "childre
 BY_NAME, NAMED = (1, 2, 3, 9, 10, 11, 12, 13), (10, 11, 12, 13)
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""", re.DOTALL)
+#: The end tag of an option may be left out; the next option or the end of the list ends it as well.
+_OPTION_END = re.compile(r"</option\b[^>]*>|(?=<(?:option|optgroup|hr|/optgroup|/select|/datalist)\b)", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PART = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 _STOP = re.compile(r"[.,;:!?]")
@@ -96,8 +100,9 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         closing, attributes = tag[1] or tag[4], tag[3] or tag[6] or ""
         if name in SILENT:
             if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else size if name != "head" else at
+                end = _OPTION_END if name == "option" else re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE)
+                end = end.search(page, at)
+                at = end.end() if end else size if name in RAW else at
             continue
         nodes[stack[-1]].tags += 1
         if name in INLINE:
@@ -150,7 +155,9 @@ def node_features(nodes: list[Node], named: bool | None = None) -> tuple[np.ndar
     for i, x in enumerate(nodes):
         above = max(parent[i], 0)
         title = "header" in x.names and main_above[above] and x.names.isdisjoint(SIDE_NAMES - {"header"})
-        side_above[i] = max(side_name[i] and not article[i] and not title, side_above[above])
+        # A form around most of the page's text, main part included, is the page's frame.
+        frame = inside[i] and 2 * total[i, 0] > total[0, 0] and x.names.isdisjoint(SIDE_NAMES - {"form"})
+        side_above[i] = max(side_name[i] and not article[i] and not title and not frame, side_above[above])
         main_above[i] = max(main[i], main_above[above])
         same[above, x.tag] = same.get((above, x.tag), 0) + 1
         place[i] = seen[above] = seen.get(above, -1) + 1

@@ -202,6 +202,21 @@ def test_main_text_of_named_parts(spark):
     assert got[0] == "T & U\nOne two\nThree" and got[99] == got[98] == ""
 
 
+@pytest.mark.parametrize("above", ["<datalist><option value=a><option value=b></datalist>", "<select><option>A<option>B</select>",
+                                   "<button>Menu", "<select><option>A</option></select>"])
+def test_text_after_unclosed_elements_stays(above):
+    _, blocks = html_text.parse_page(f"{above}<article><p>One</article><p>Two<select><option>C</option></select>")
+    assert [text for _, text in blocks][-2:] == ["One", "Two"] and not {"A", "B", "C"} & {text for _, text in blocks}
+
+
+def test_form_around_the_page_is_no_side_matter():
+    nodes, _ = html_text.parse_page("<form id=pageForm><div class=nav>Home</div><div class=content><p>One two three four</div>"
+                                    "<form class=search><p>Find</form></form>")
+    _, label = html_text.node_features(nodes)
+    told = {next(iter(n.names & {"nav", "content", "search"}), n.tag): int(v) for n, v in zip(nodes, label)}
+    assert told["content"] == 1 and told["nav"] == told["search"] == 0
+
+
 def test_choice_is_consistent():
     kept = html_text.consistent_choice(np.array([-1, 0, 1, 0]), np.array([1.0, -1.0, 3.0, -2.0]))
     assert kept.tolist() == [True, True, True, False]
