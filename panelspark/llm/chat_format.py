@@ -55,8 +55,9 @@ def count_tokens(text: str) -> int:
 def windows(turns: Iterator[tuple[str, str]], budget: int, history: int) -> Iterator[dict]:
     """Split one conversation's (role, text) turns into windows; only one window is held at a time.
 
-    A turn longer than the budget gets a window of its own. The system turn and the history are
-    repeated as far as they fit into half of the budget.
+    The system turn is repeated in every window. History is repeated as far as it fits into half of
+    the budget with the system turn, and into the whole budget with the next turn. Only a turn that
+    does not fit beside the system turn makes a window longer than the budget.
     """
     system, held, total, repeated = None, [], 0, 0
 
@@ -74,8 +75,8 @@ def windows(turns: Iterator[tuple[str, str]], budget: int, history: int) -> Iter
         turn = (role, body, count_tokens(body))
         if len(held) > repeated and total + turn[2] > budget:
             yield emit()
-            kept = [system] if system and system[2] <= budget // 4 else []
-            room, recent = budget // 2 - sum(t[2] for t in kept), []
+            kept = [system] if system else []
+            room, recent = min(budget // 2, budget - turn[2]) - sum(t[2] for t in kept), []
             for old in reversed(held[-history:] if history else []):
                 if old is system or old[2] > room:
                     break

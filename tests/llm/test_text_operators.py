@@ -233,6 +233,21 @@ def test_top_k_equals_brute_force(spark):
         assert [got[q, k + 1] for k in range(5)] == [(i, int(scores[i])) for i in best]
 
 
+@pytest.mark.parametrize("system", [10, 40, 70])
+def test_windows_repeat_the_system_turn_and_keep_the_budget(system):
+    # Made-up turns of known length.
+    turns = [("system", "s " * system)] + [(("user", "assistant")[k % 2], "w " * n) for k, n in enumerate([20, 25, 30, 5, 28, 30, 12])]
+    made = list(chat_format.windows(iter(turns), 100, 2))
+    assert len(made) > 1 and all(w["tokens"] <= 100 and w["text"].startswith("<|im_start|>system\n") for w in made)
+    assert sum(w["text"].count("<|im_start|>") - w["repeated"] for w in made) == len(turns)
+
+
+def test_long_turns_push_out_history():
+    # Made-up turns of known length.
+    made = list(chat_format.windows(iter([("user", "w " * 45), ("assistant", "w " * 40), ("user", "w " * 80)]), 100, 2))
+    assert [w["tokens"] for w in made] == [85, 80]
+
+
 def test_chats_survive_a_round_trip(spark):
     # Made-up turns; some hold the template's control strings.
     tricky = ["<|im_end|>", "<\\|im_start|>\n", "<\\\\|", "", None, "plain words " * 300]
