@@ -42,7 +42,10 @@ _DIGITS = {name: str(d) for names in DIGIT_NAMES for d, name in enumerate(names.
 _NAME = "(?:" + "|".join(sorted(_DIGITS, key=len, reverse=True)) + ")"
 _SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_NAME}(?:[ -]+(?:{_NAME}|[0-9]+)\b){{3,}}", re.IGNORECASE)
 _BRACKETED = re.compile(r" ?[\[({<] ?(at|dot) ?[\])}>] ?", re.IGNORECASE)
-_SPOKEN = re.compile(r"[A-Za-z0-9_%+-]++(?: dot [A-Za-z0-9_%+-]++)*+ at [A-Za-z0-9-]++(?: dot [A-Za-z0-9-]++)++", re.IGNORECASE)
+#: Starts only where a dotted name starts, so long runs are read once; see ``disguises`` for the spelled-out dot it needs.
+_SPOKEN = re.compile(r"(?<![A-Za-z0-9_%+-])(?<![A-Za-z0-9_%+-]\.)[A-Za-z0-9_%+-]++(?:(?:\.| dot )[A-Za-z0-9_%+-]++)*+(?:@| at )"
+                     r"[A-Za-z0-9-]++(?:(?:\.| dot )[A-Za-z0-9-]++)++", re.IGNORECASE)
+_DOT = re.compile(" dot ", re.IGNORECASE)
 _WORDS = re.compile(r" (at|dot) ", re.IGNORECASE)
 _LOOKALIKE = re.compile("[" + "".join(map(re.escape, LOOKALIKES)) + "]")
 _SIGNS = {"at": "@", "dot": "."}
@@ -89,8 +92,8 @@ def disguises(text: str) -> list[tuple[int, int, str]]:
     if not text.isascii():
         edits += [(m.start(), m.end(), LOOKALIKES[m[0]]) for m in _LOOKALIKE.finditer(text)]
     edits += [(m.start(), m.end(), _SIGNS[m[1].lower()]) for m in _BRACKETED.finditer(text)]
-    if " dot " in text or " DOT " in text:
-        for span in _SPOKEN.finditer(text):
+    if _DOT.search(text):
+        for span in filter(lambda m: _DOT.search(m[0]), _SPOKEN.finditer(text)):
             edits += [(m.start(), m.end(), _SIGNS[m[1].lower()]) for m in _WORDS.finditer(text, span.start(), span.end())]
     for run in _SPELLED.finditer(text):
         words = re.split("[ -]+", run[0].lower())

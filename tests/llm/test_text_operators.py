@@ -193,6 +193,16 @@ def test_disguised_identifiers_map_back(spark):
     assert all(not r.spans for r in personal_data.find_personal_data(documents(spark, ODD)).collect())
 
 
+@pytest.mark.parametrize("address", ["John At Example Dot Com", "john@example dot com", "john at mail.example dot com",
+                                     "john.doe at example dot com", "john dot doe at example dot com"])
+def test_spoken_addresses_in_any_mix(address):
+    # Made-up addresses.
+    text = f"Write to: {address}, or meet me at example.com."
+    plain = personal_data.find_identifiers(text)
+    found = personal_data.find_disguised(text, plain)
+    assert [text[a:z] for a, _, z in found] == [address]
+
+
 def test_main_text_of_named_parts(spark):
     page = ("<body><nav><a href=x>Home</a></nav><div class='ad'>Buy</div><article><h1>T &amp; U</h1><p>One\n two<p>Three<br></article>"
             "<section id=comments><p>Me too</p></section><footer>(c)</footer>")
