@@ -12,6 +12,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
 from struct import pack
 from typing import NamedTuple
 
@@ -64,6 +65,12 @@ class WordTokens:
         return np.frombuffer(b"".join(parts), "<u4")
 
 
+@cache
+def word_tokens(file: str) -> WordTokens:
+    """The tokenizer of a Python worker, which keeps its known words from task to task."""
+    return WordTokens(file)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 1, with_ids: bool = True) -> DataFrame:
     """Rows (doc_id, piece, start, length, ids_crc32[, ids]): the tokens of each text and ``end_id``, cut every ``size``.
 
@@ -73,7 +80,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_
     docs = docs.select("doc_id", "text")
 
     def run(batches):
-        tokens = WordTokens(tokenizer_file)
+        tokens = word_tokens(tokenizer_file)
         for batch in batches:
             rows, columns = [], ([], [], [], [], [])
             for row, text in enumerate(batch.column("text")):
