@@ -49,7 +49,8 @@ FEATURES = ("depth", "text", "own_text", "link_share", "tags_per_text", "childre
 #: Columns of FEATURES that stay when a page is judged by its names, and those that are names.
 BY_NAME, NAMED = (1, 2, 3, 9, 10, 11, 12, 13), (10, 11, 12, 13)
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""", re.DOTALL)
+#: A quote opens a value only after an equals sign; a stray one is an ordinary character.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?/][^>]*>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""", re.DOTALL)
 #: The end tag of an option may be left out; the next option or the end of the list ends it as well.
 _OPTION_END = re.compile(r"</option\b[^>]*>|(?=<(?:option|optgroup|hr|/optgroup|/select|/datalist)\b)", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)

@@ -69,7 +69,7 @@ def codewords(classes: int) -> np.ndarray:
     to six of them, else the random code with the largest smallest distance of 50 draws."""
     if classes <= 6:
         splits = range(1, 1 << max(classes - 1, 0))
-        return np.array([[1 if s >> c & 1 else -1 for s in splits] for c in range(classes)]).reshape(classes, -1)
+        return np.array([[1 if s >> c & 1 else -1 for s in splits] for c in range(classes)]).reshape(classes, len(splits) if classes else 0)
     bits, draw = int(np.ceil(10 * np.log2(classes))), np.random.default_rng(11)
     best = max((draw.choice([-1, 1], (classes, bits)) for _ in range(50)),
                key=lambda code: np.min((bits - code @ code.T)[~np.eye(classes, dtype=bool)]))

@@ -135,7 +135,13 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float])
 
 
 def drop_toxic(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], threshold: float = 0.3) -> DataFrame:
-    """``docs`` without the texts that score ``threshold`` or more; null and blank texts stay."""
+    """``docs`` without the texts that score ``threshold`` or more; null and blank texts stay.
+
+    A model without weights has learned nothing that tells texts apart, so it rejects none.
+    """
+    if not len(model[0]):
+        return docs
+
     def run(batches):
         scores = _scorer(model)
         for batch in batches:
