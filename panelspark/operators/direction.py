@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.evaluation import time_split
@@ -41,14 +41,16 @@ def fit_direction_classifier(features: DataFrame, spec: PanelSpec = DEFAULT_SPEC
     return model, report
 
 
-def latest_rows(features: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The latest feature row of each series (its label is unknown)."""
-    w = Window.partitionBy(*spec.keys).orderBy(F.col(spec.time).desc())
-    return features.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+def latest_rows(features: DataFrame) -> DataFrame:
+    """The feature row of each series' last month, known by its missing label.
+
+    A series whose last month lacks a feature has none: an older month would answer another question.
+    """
+    return features.filter(F.col("label").isNull())
 
 
 def predict_direction(model, features: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Whether each series rises in the month after its latest row, and the probability of a rise."""
-    scored = model.transform(latest_rows(features, spec))
+    scored = model.transform(latest_rows(features))
     return scored.select(*spec.keys, spec.time, (F.col("prediction") == 1.0).alias("rise"),
                          vector_to_array(F.col("probability"))[1].alias("probability"))

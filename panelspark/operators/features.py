@@ -142,3 +142,24 @@ def direction_features(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     return base.filter(F.col("ret").isNotNull() & F.col("mean_3").isNotNull()
                        & F.col("mean_12").isNotNull())
 
+
+def seasonal_decomposition(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """``df`` with ``trend``, ``seasonal`` and ``remainder`` of every series, which add up to the value.
+
+    The trend is the mean of a year around the month, both ends of the 13 months counting half;
+    it is NULL next to a missing month or value. The seasonal part is a calendar month's mean distance
+    from the trend, shifted so that the twelve of a series sum to 0; a series that lacks one has none.
+    All windows lie within a series, so they share one exchange.
+    """
+    df = df.withColumn("_month_idx", F.year(spec.time) * 12 + F.month(spec.time))
+    near = Window.partitionBy(*spec.keys).orderBy("_month_idx")
+    v, year = F.col(spec.value), near.rangeBetween(-6, 6)
+    trend = F.when(F.count(v).over(year) == 13, (F.sum(v).over(year) + F.sum(v).over(near.rangeBetween(-5, 5))) / 24)
+    month = Window.partitionBy(*spec.keys, F.col("_month_idx") % 12)
+    series = Window.partitionBy(*spec.keys)
+    df = df.withColumn("trend", trend).withColumn("_d", F.avg(v - F.col("trend")).over(month))
+    once = F.when(F.row_number().over(month.orderBy("_month_idx")) == 1, F.col("_d"))
+    df = df.withColumn("_once", once)
+    seasonal = F.when(F.count("_once").over(series) == 12, F.col("_d") - F.avg("_once").over(series))
+    return df.withColumn("seasonal", seasonal).withColumn("remainder", v - F.col("trend") - F.col("seasonal")) \
+        .drop("_month_idx", "_d", "_once")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import forecast as fc
 from panelspark.operators.direction import fit_direction_classifier, predict_direction
-from panelspark.operators.features import direction_features
+from panelspark.operators.features import direction_features, seasonal_decomposition
 from panelspark.operators.series_ridge import RIDGE_FEATURES, ridge_baseline_forecast
 from panelspark.operators.trends import slice_panel
 from panelspark.plans.model_jobs import saved_model_path
@@ -130,3 +130,22 @@ def predict_direction_job(spark, data_dir, trees=100, seed=42):
     return predict_direction(model, feats)
 
 
+def seasonal_decomposition_job(spark, data_dir):
+    """Trend, seasonal pattern and remainder of every series of overnight stays."""
+    rows = panel(spark, data_dir, ("value",), by_series=True)
+    return seasonal_decomposition(rows).select(*ROW_KEYS, "value", "trend", "seasonal", "remainder")
+
+
+SEASONAL_DECOMPOSITION_SQL = f"""
+WITH {PANEL_CTE},
+k AS (SELECT *, year(period) * 12 + month(period) AS m FROM panel),
+t AS (SELECT *, CASE WHEN count(value) OVER (w RANGE BETWEEN 6 PRECEDING AND 6 FOLLOWING) = 13
+  THEN (sum(value) OVER (w RANGE BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+        + (max(value) OVER (w RANGE BETWEEN 6 PRECEDING AND 6 PRECEDING)
+           + max(value) OVER (w RANGE BETWEEN 6 FOLLOWING AND 6 FOLLOWING)) / 2) / 12 END AS trend
+  FROM k WINDOW w AS (PARTITION BY resid, sector, geo ORDER BY m)),
+d AS (SELECT resid, sector, geo, month(period) AS mon, avg(value - trend) AS d FROM t GROUP BY ALL),
+s AS (SELECT resid, sector, geo, CASE WHEN count(d) = 12 THEN avg(d) END AS level FROM d GROUP BY ALL)
+SELECT resid, sector, geo, period, value, trend, d - level AS seasonal, value - trend - (d - level) AS remainder
+FROM t JOIN d USING (resid, sector, geo) JOIN s USING (resid, sector, geo) WHERE mon = month(period)
+"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from panelspark.operators.preprocess import ModeImputer, NumericPreparer, encodi
 from panelspark.operators.profile import histogram
 from panelspark.plans.panel_sql import PANEL_CTE
 from panelspark.plans.profile_jobs import panel
-from panelspark.session import stable_output
+from panelspark.session import stable_output, stored_table
 from panelspark.sources.panel import table_path
 from panelspark.spec import IMPUTE_CATEGORICAL, MODEL_CATEGORICAL, MODEL_NUMERIC, NUMERIC_FEATURES, ROW_KEYS, TARGET
 
@@ -261,21 +260,11 @@ def _selection_key(spark, data_dir: str, candidates, splits: int) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def _stored(spark, path: str):
-    """The table at ``path``, or None if nothing was stored there; other read errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def model_selection_job(spark, data_dir, trees=300, splits=5):
     """Walk-forward leaderboard of the five candidates; kept (by input and settings) for the refit."""
     candidates = default_candidates(trees)
     path = stable_output(spark, "model_selection", _selection_key(spark, data_dir, candidates, splits))
-    stored = _stored(spark, f"{path}/leaderboard")
+    stored = stored_table(spark, f"{path}/leaderboard")
     if stored is not None:
         return stored
     results, naive = ev.select_model(model_rows(spark, data_dir), candidates, splits=splits)
@@ -312,7 +301,7 @@ def refit_and_save_job(spark, data_dir, trees=300, splits=5, output: str | None
 def saved_model_path(spark, data_dir, trees=300, splits=5) -> str:
     """Path of the latest model refit_and_save stored for this input, refitting if there is none."""
     base = stable_output(spark, "models", _selection_key(spark, data_dir, default_candidates(trees), splits))
-    latest = _stored(spark, f"{base}/latest")
+    latest = stored_table(spark, f"{base}/latest")
     if latest is None:
         refit_and_save_job(spark, data_dir, trees, splits)
         latest = spark.read.parquet(f"{base}/latest")

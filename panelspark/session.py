@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +43,16 @@ def stable_output(spark: SparkSession, job: str, key: str) -> str:
     return f"{checkpoint_root(spark)}/panelspark/{job}/{key}"
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was stored there; other read errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def package_archive(folder: str) -> str:
     """Write this package's Python sources as one importable zip file into ``folder``."""
     import os

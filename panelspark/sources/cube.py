@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Parse schema of a cube body. ``value`` stays raw JSON text because it is either an
-# object (offset -> number) or an array; both are parsed below.
+# Parse schema of a cube body. ``value`` and ``index`` stay raw JSON text because each is either an
+# object (offset -> number, code -> position) or an array; both forms are parsed below.
 BODY_SCHEMA = (
     "id array<string>, size array<bigint>, "
     "dimension map<string, struct<label: string, category: struct<"
-    "index: map<string, bigint>, label: map<string, string>>>>, "
+    "index: string, label: map<string, string>>>>, "
     "value string"
 )
 
@@ -32,17 +32,19 @@ CELL_COLUMNS = ("doc_id", "geo", "geo_label", "resid", "resid_label", "sector",
 def _category_codes(p: Column, dim: Column) -> Column:
     """Codes of one dimension ordered by position: by ``category.index`` if present, else label order."""
     cat = p["dimension"][dim]["category"]
-    by_index = F.transform(
-        F.array_sort(F.transform(F.map_entries(cat["index"]),
+    index = cat["index"]
+    by_position = F.transform(
+        F.array_sort(F.transform(F.map_entries(F.from_json(index, "map<string, bigint>")),
                                  lambda e: F.struct(e["value"].alias("pos"), e["key"].alias("code")))),
         lambda s: s["code"])
-    return F.when(cat["index"].isNotNull(), by_index).otherwise(F.map_keys(cat["label"]))
+    listed = F.from_json(index, "array<string>")
+    return (F.when(F.startswith(F.ltrim(index), F.lit("[")), listed).when(index.isNotNull(), by_position)
+            .otherwise(F.map_keys(cat["label"])))
 
 
 def _category_count(p: Column, dim: Column) -> Column:
-    cat = p["dimension"][dim]["category"]
-    return F.when(cat["index"].isNotNull(), F.size(cat["index"])).when(cat["label"].isNotNull(),
-                                                                       F.size(cat["label"]))
+    codes = _category_codes(p, dim)
+    return F.when(codes.isNotNull(), F.size(codes))
 
 
 def validate_documents(docs: DataFrame) -> DataFrame:

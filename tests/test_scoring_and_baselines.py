@@ -8,7 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelspark.operators.direction import fit_direction_classifier, predict_direction
+from panelspark.operators.direction import fit_direction_classifier, latest_rows, predict_direction
 from panelspark.operators.features import direction_features
 from panelspark.operators.models import Candidate, fit_model
 from panelspark.operators.series_ridge import ridge_baseline_forecast
@@ -80,3 +80,8 @@ def test_direction_classifier_learns_an_alternating_pattern(spark):
     assert report.first()["accuracy"] > 0.95
     latest = predict_direction(model, feats).collect()
     assert len(latest) == 6 and all(0.0 <= r["probability"] <= 1.0 for r in latest)
+
+
+def test_series_without_features_in_their_last_month_are_left_out(spark):
+    rows = spark.createDataFrame([("a", 1, 1), ("a", 2, None), ("b", 1, 0)], "geo string, month int, label int")
+    assert [(r.geo, r.month) for r in latest_rows(rows).collect()] == [("a", 2)]

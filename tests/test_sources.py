@@ -42,6 +42,17 @@ def test_offsets_are_row_major_last_dimension_fastest(spark):
     assert row["geo_label"] == "AA label" and row["unit"] == "NR" and row["resid"] == "DOM"
 
 
+def test_listed_categories_keep_their_order(spark):
+    body = json.loads(cube(["AA", "ZZ"], ["t0"], [1, 2]))
+    body["dimension"]["geo"]["category"]["index"] = ["ZZ", "AA"]
+    wrong = json.loads(json.dumps(body))
+    wrong["dimension"]["geo"]["category"]["index"] = ["ZZ"]
+    rows = [(i, "d", str(i), dt.datetime(2025, 1, 1), json.dumps(b)) for i, b in enumerate([body, wrong])]
+    cells, bad = ingest_cubes(_docs(spark, rows))
+    assert _cells(cells) == [("AA", "t0", 2.0), ("ZZ", "t0", 1.0)]
+    assert [r["doc_id"] for r in bad.collect()] == [1]
+
+
 def test_dense_arrays_other_orders_and_label_order(spark):
     order = ("time", "geo", "freq", "c_resid", "unit", "nace_r2")
     dense = cube(["ZZ", "AA"], ["t0", "t1"], [1, None, 3, 4], order=order, with_index=False)
