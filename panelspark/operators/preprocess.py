@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.quantiles import quantile_rows
+from panelspark.operators.transforms import apply_mixed_skew, fit_mixed_skew
 from panelspark.spec import MODEL_CATEGORICAL, MODEL_NUMERIC
 
 NUM_SUFFIX = "__num"
 CAT_SUFFIX = "__cat"
+SKEW_SUFFIX = "__skew"
 
 
 class _HasStats(Params):
@@ -80,6 +82,45 @@ class NumericPreparerModel(Model, HasInputCols, _HasStats, DefaultParamsReadable
         return df.withColumns(out)
 
 
+class _HasSkewFit(Params):
+    logColumns = Param(Params._dummy(), "logColumns", "columns that take ln(1 + x)", TypeConverters.toListString)
+    powerColumns = Param(Params._dummy(), "powerColumns", "columns that take a Yeo-Johnson transform", TypeConverters.toListString)
+    powers = Param(Params._dummy(), "powers", "exponent, mean and deviation per power column", TypeConverters.toList)
+
+
+class SkewCorrector(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """The default skew correction as a pipeline stage; outputs ``<col>__skew``.
+
+    Columns never below 0 in the fitted rows take ln(1 + x), the others a standardized Yeo-Johnson
+    transform. In other rows, values for which the logarithm is undefined become NULL.
+    """
+
+    @keyword_only
+    def __init__(self, *, inputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> "SkewCorrectorModel":
+        fitted = fit_mixed_skew(df, self.getInputCols())
+        powers = fitted["yeo_johnson"]
+        return self._copyValues(SkewCorrectorModel(
+            inputCols=self.getInputCols(), logColumns=fitted["log1p"], powerColumns=list(powers),
+            powers=[[p["lambda"], p["mean"], p["std"]] for p in powers.values()]))
+
+
+class SkewCorrectorModel(Model, HasInputCols, _HasSkewFit, DefaultParamsReadable, DefaultParamsWritable):
+    @keyword_only
+    def __init__(self, *, inputCols=None, logColumns=None, powerColumns=None, powers=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        named = dict(zip(self.getOrDefault("powerColumns"), self.getOrDefault("powers")))
+        fitted = {"log1p": [c + SKEW_SUFFIX for c in self.getOrDefault("logColumns")],
+                  "yeo_johnson": {c + SKEW_SUFFIX: dict(zip(("lambda", "mean", "std"), p)) for c, p in named.items()}}
+        return apply_mixed_skew(df.withColumns({c + SKEW_SUFFIX: F.col(c) for c in self.getInputCols()}), fitted)
+
+
 class _HasModes(Params):
     modes = Param(Params._dummy(), "modes", "fitted most frequent value per input column", TypeConverters.toList)
 
@@ -153,4 +194,4 @@ def feature_names(pipeline_model, numeric=MODEL_NUMERIC, categorical=MODEL_CATEG
 
 def helper_columns(df: DataFrame) -> list[str]:
     """Intermediate columns the encoding stages add."""
-    return [c for c in df.columns if c.endswith((NUM_SUFFIX, CAT_SUFFIX, "__idx", "__vec"))]
+    return [c for c in df.columns if c.endswith((NUM_SUFFIX, CAT_SUFFIX, SKEW_SUFFIX, "__idx", "__vec"))]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from panelspark.operators import forecast as fc
 from panelspark.operators.direction import fit_direction_classifier, predict_direction
 from panelspark.operators.features import direction_features, seasonal_decomposition
+from panelspark.operators.evaluation import run_parallel, walk_forward_folds
+from panelspark.operators.models import Candidate, fit_model
 from panelspark.operators.series_ridge import RIDGE_FEATURES, ridge_baseline_forecast
 from panelspark.operators.trends import slice_panel
-from panelspark.plans.model_jobs import saved_model_path
+from panelspark.plans.model_jobs import MODEL_COLUMNS, saved_model_path
 from panelspark.plans.panel_sql import PANEL_CTE
 from panelspark.plans.profile_jobs import panel
 from panelspark.session import job_output
@@ -149,3 +151,39 @@ s AS (SELECT resid, sector, geo, CASE WHEN count(d) = 12 THEN avg(d) END AS leve
 SELECT resid, sector, geo, period, value, trend, d - level AS seasonal, value - trend - (d - level) AS remainder
 FROM t JOIN d USING (resid, sector, geo) JOIN s USING (resid, sector, geo) WHERE mon = month(period)
 """
+
+
+def _ridge(rows, alpha):
+    return fit_model(rows.filter(F.col("value").isNotNull()), Candidate("ridge", {"alpha": alpha}))
+
+
+def forecast_backtest_job(spark, data_dir, splits=5, horizon=12, alpha=1.0, output=None):
+    """How far forecasts made at several past dates missed, per date and months ahead, beside the naive forecast.
+
+    Each fold's model and histories end with its training months, so later values cannot reach a
+    forecast. The folds do not depend on each other and run side by side; their forecasts are
+    written to ``output``, one folder per fold.
+    """
+    rows = panel(spark, data_dir, (*MODEL_COLUMNS, *HISTORY_COLUMNS)).persist()
+    ends = {r["fold"]: r["train_to"] for r in walk_forward_folds(rows.filter(F.col("value").isNotNull()), splits).collect()}
+    out = output or job_output(spark, "forecast_backtest")
+
+    def forecast(fold):
+        past = rows.filter(F.col("period") <= F.lit(ends[fold]))
+        fc.recursive_forecast(_ridge(past, alpha), past, horizon).write.parquet(f"{out}/fold={fold}")
+
+    run_parallel([lambda fold=fold: forecast(fold) for fold, end in ends.items() if end is not None])
+    scores = fc.score_forecasts(spark.read.parquet(out), rows, ("fold", "step")) if any(ends.values()) else \
+        spark.createDataFrame([], "fold int, step int, n bigint, mae double, mae_naive double")
+    every = spark.range(1, splits + 1).select(F.col("id").cast("int").alias("fold"), F.explode(
+        F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    return every.join(scores, ["fold", "step"], "left").select("fold", "step", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mae", "mae_naive")
+
+
+def season_outlook_job(spark, data_dir, horizon=12, alpha=1.0, output=None):
+    """Season totals per reporting unit of the year ahead, forecast by ridge, beside the same season a year before."""
+    rows = panel(spark, data_dir, (*MODEL_COLUMNS, *HISTORY_COLUMNS)).persist()
+    out = output or job_output(spark, "season_outlook")
+    ahead = fc.recursive_forecast(_ridge(rows, alpha), rows, horizon)
+    fc.season_totals(rows, ahead).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
