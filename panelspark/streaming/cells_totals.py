@@ -1,62 +1,22 @@
 """Monthly totals per reporting unit, kept current while cell loads and revisions stream in.
 
-State is kept per (geo, period): the current count cell of every (resid, sector) of that
-month, resolved by the same rule as the batch merge (latest load, then greatest non-null
-value). No watermark is set, so a row arriving years after its period still revises its
-month; the state of one month is bounded by the number of series of one reporting unit.
-Each micro-batch writes the totals it changed into its own folder, so a replayed batch
-overwrites itself; the current totals are the latest written row per (geo, period).
-Progress and state live in the checkpoint folder, so a stopped query resumes where it left off.
+Every micro-batch is merged into a stored table of current count cells by the same rule as bulk
+loads (latest load, then greatest non-null value), and the totals of the months it touched are
+summed anew. No watermark is set, so a row arriving years after its period still revises its
+month. A batch that runs again after a stop merges the same rows, which changes nothing.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from panelspark.session import ship_package
+from panelspark.sources.cell_table import merge_cells, read_cells, replace_months
+from panelspark.spec import UNIT_COUNT
 
 CELLS_SCHEMA = ("geo string, geo_label string, resid string, resid_label string, sector string, "
                 "sector_label string, unit string, unit_label string, freq string, period string, value double, "
                 "loaded_at timestamp")
-OUTPUT_SCHEMA = "geo string, period string, total double, cells bigint"
-STATE_SCHEMA = "resid array<string>, sector array<string>, loaded array<long>, value array<double>"
-
-
-def _better(new: tuple, old: tuple | None) -> bool:
-    """Order of current cells: later load first, then a non-null value, then the greater value."""
-    if old is None:
-        return True
-    n_at, n_v = new
-    o_at, o_v = old
-    if n_at != o_at:
-        return n_at > o_at
-    if o_v is None:
-        return n_v is not None
-    return n_v is not None and n_v > o_v
-
-
-def update_month(key, batches, state):
-    """Merge a month's new count cells into its state and emit the month's total and cell count."""
-    cells = {}
-    if state.exists:
-        r, s, at, v = state.get
-        cells = {(a, b): (c, d) for a, b, c, d in zip(r, s, at, v)}
-    for pdf in batches:
-        loaded = pdf["loaded_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-        values = [None if x != x else x for x in pdf["value"].tolist()]
-        for resid, sector, t, value in zip(pdf["resid"].tolist(), pdf["sector"].tolist(), loaded, values):
-            new = (t, value)
-            if _better(new, cells.get((resid, sector))):
-                cells[(resid, sector)] = new
-    keys = sorted(cells)
-    state.update(([k[0] for k in keys], [k[1] for k in keys], [cells[k][0] for k in keys],
-                  [cells[k][1] for k in keys]))
-    present = [v for _, v in cells.values() if v is not None]
-    yield pd.DataFrame({"geo": [key[0]], "period": [key[1]], "total": [float(sum(present))],
-                        "cells": [len(present)]}, copy=False)
 
 
 def cells_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",
@@ -71,24 +31,18 @@ def cells_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.pa
 def start_totals(spark: SparkSession, source_dir: str, output: str, file_pattern: str = "*.parquet",
                  files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume, from ``output``/checkpoint) the streaming totals query."""
-    ship_package(spark)
-    counts = cells_stream(spark, source_dir, file_pattern, files_per_trigger) \
-        .filter(F.col("unit") == "NR").select("geo", "period", "resid", "sector", "loaded_at", "value")
-    totals = counts.groupBy("geo", "period").applyInPandasWithState(
-        update_month, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-    def write_batch(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{output}/totals/batch={batch_id}")
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch) \
-        .option("checkpointLocation", f"{output}/checkpoint")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        months = merge_cells(f"{output}/cells", batch)
+        cells = read_cells(spark, f"{output}/cells").where(F.col("month").isin(months))
+        replace_months(f"{output}/totals", cells.groupBy("month", "geo", "period").agg(
+            F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"), F.count("value").alias("cells")))
+
+    counts = cells_stream(spark, source_dir, file_pattern, files_per_trigger).filter(F.col("unit") == UNIT_COUNT)
+    writer = counts.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The latest total per (geo, period) written by the streaming query."""
-    written = spark.read.parquet(f"{output}/totals")
-    w = Window.partitionBy("geo", "period").orderBy(F.col("batch").desc())
-    return (written.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .select("geo", "period", "total", F.col("cells").cast("bigint")))
+    """The total and number of cells with a value per (geo, period), as of the last micro-batch."""
+    return spark.read.parquet(f"{output}/totals").select("geo", "period", "total", "cells")

@@ -2,8 +2,8 @@
 
 Each micro-batch validates and decodes its documents with the batch decoder and appends,
 in a folder of its own (so a replayed batch overwrites itself), the decoded cells and the
-valid fetches. A document id is applied once: the stream drops ids it has already seen,
-with that set kept in the query's state. The current cell table is the cells of the latest
+valid fetches. A document delivered twice counts once, as reading the cells keeps one of equal
+ones; the stream itself keeps no state. The current cell table is the cells of the latest
 valid fetch per (dataset, request), ties to the larger doc_id, so a later fetch replaces all
 cells of the earlier one, including cells it no longer holds.
 """
@@ -24,7 +24,7 @@ def start_cube_stream(spark: SparkSession, source_dir: str, output: str, file_pa
     reader = spark.readStream.schema(DOCS_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    docs = reader.parquet(source_dir).dropDuplicates(["doc_id"])
+    docs = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int):
         batch = batch.persist()
