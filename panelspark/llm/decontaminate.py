@@ -32,8 +32,9 @@ PASSAGE = 80
 SHORT_WINDOW, STRIDE = 60, 20
 #: Longer items are also searched in windows of this many characters that overlap by half.
 WINDOW = 240
-#: Characters of benchmark text searched for in one pass over the documents.
-PASS_CHARS = 7_000_000
+#: Characters of benchmark text searched for in one pass over the documents. An index of so many
+#: takes up to 300 MB in every Python worker; a larger benchmark takes more passes, not more memory.
+PASS_CHARS = 2_000_000
 
 
 class Probes(NamedTuple):
@@ -91,22 +92,37 @@ def make_probes(items: list[tuple[int, str]], edit_share: float) -> Probes:
     hashes = [gram_hashes(np.frombuffer(t, np.uint8)) for t in texts]
     grams = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
     order = np.argsort(grams, kind="stable")
-    places = np.concatenate([np.arange(len(h)) for h in hashes]) if hashes else np.zeros(0, np.int64)
-    owner = np.repeat(np.arange(len(texts)), [len(h) for h in hashes]).astype(np.int64)
+    places = np.concatenate([np.arange(len(h), dtype=np.int16) for h in hashes]) if hashes else np.zeros(0, np.int16)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(h) for h in hashes])
     return Probes(np.array(owners, np.int64), texts, budget, length - Q + 1 - budget * Q, grams[order], places[order], owner[order],
                   phrases)
 
 
-def edit_distance(pattern: np.ndarray, region: np.ndarray) -> int:
-    """Fewest edits that turn ``pattern`` into some part of ``region``."""
-    steps = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, dtype=np.int64)
-    for i, char in enumerate(pattern, 1):
-        best = np.minimum(row + 1, np.concatenate([[i], row[:-1] + (region != char)]))
-        row = np.minimum.accumulate(best - steps) + steps
+def edit_distance(pattern: np.ndarray, region: np.ndarray, band: int) -> int:
+    """Fewest edits that turn ``pattern`` into some part of ``region``; more than ``band`` if none needs so few.
+
+    Only diagonals that an alignment with ``band`` edits can reach are filled in.
+    """
+    steps = np.arange(max(len(region) - len(pattern), -band) + 2 * band + 1)
+    padded = np.full(len(pattern) + len(steps) + band, 256, dtype=np.int64)
+    padded[band:band + len(region)] = region[:len(padded) - band]
+    far = len(pattern) + len(region)
+    row = np.where((steps >= band) & (steps - band <= len(region)), 0, far)
+    for i, char in enumerate(pattern):
+        inside = (steps + i + 1 >= band) & (steps + i + 1 - band <= len(region))
+        best = np.minimum(row + (padded[i:i + len(steps)] != char), np.append(row[1:], far) + 1)
+        row = np.minimum.accumulate(np.where(inside, best, far) - steps) + steps
     return int(row.min())
 
 
+def gram_table(grams: np.ndarray) -> tuple[np.uint64, np.ndarray]:
+    """A table of the leading bits of all indexed hashes, and how far to shift a hash to look it up."""
+    bits = max(16, int(len(grams)).bit_length() + 3)
+    shift, seen = np.uint64(64 - bits), np.zeros(1 << bits, dtype=bool)
+    seen[grams >> shift] = True
+    return shift, seen
+
+
 def _band_hits(hashes: np.ndarray, probes: Probes, seen: np.ndarray, shift: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """Probe and diagonal of each region whose band holds enough shared q-grams."""
     at = np.flatnonzero(seen[hashes >> shift])
@@ -135,14 +151,12 @@ def _phrase_hits(offsets: np.ndarray, data: np.ndarray, phrases: dict[int, dict[
             yield from ((text, item) for item in items[run])
 
 
-def leaked_items(offsets: np.ndarray, data: np.ndarray, probes: Probes) -> list[tuple[int, int, int]]:
-    """Rows (text, item, edits) for every benchmark item found in the given texts.
+def leaked_items(offsets: np.ndarray, data: np.ndarray, probes: Probes, table: tuple[np.uint64, np.ndarray]) -> list[tuple[int, int, int]]:
+    """Rows (text, item, edits) for every benchmark item found in the given texts; ``table`` is that of the probes' q-grams.
 
     Edits are those of the best long window, or of the best short one if only a passage is there.
     """
-    bits = max(16, int(len(probes.grams)).bit_length() + 5)
-    shift, seen = np.uint64(64 - bits), np.zeros(1 << bits, dtype=bool)
-    seen[probes.grams >> shift] = True
+    shift, seen = table
     found: dict[tuple[int, int], tuple[int, int]] = {}
     for first, last in text_blocks(offsets):
         for text, item in _phrase_hits(offsets[first:last + 1], data, probes.phrases):
@@ -158,11 +172,11 @@ def leaked_items(offsets: np.ndarray, data: np.ndarray, probes: Probes) -> list[
             key = first + text, int(probes.items[probe])
             if key in found and -len(pattern) > found[key][0]:
                 continue
-            if diagonal <= done.get((text, probe), -1):
+            if diagonal <= done.get((text, probe), -WINDOW):
                 continue
             done[text, probe] = diagonal + spare
             region = body[max(diagonal - spare, bounds[text]):min(diagonal + len(pattern) + 2 * spare, bounds[text + 1])]
-            edits = 0 if pattern in region.tobytes() else edit_distance(np.frombuffer(pattern, np.uint8), region)
+            edits = 0 if pattern in region.tobytes() else edit_distance(np.frombuffer(pattern, np.uint8), region, spare)
             if edits <= spare:
                 found[key] = min((-len(pattern), edits), found.get(key, (0, 0)))
     return [(text, item, edits) for (text, item), (_, edits) in sorted(found.items())]
@@ -188,8 +202,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08)
     rows, out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), None
     for probes in _passes(benchmark, edit_share):
         def run(batches, probes=probes):
+            table = gram_table(probes.grams)
             for batch in batches:
-                hits = leaked_items(*text_buffers(batch.column("text")), probes)
+                hits = leaked_items(*text_buffers(batch.column("text")), probes, table)
                 at, items, edits = (np.array(x, np.int64) for x in (zip(*hits) if hits else ([], [], [])))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), pa.array(items), pa.array(edits)],
                                                  names=["doc_id", "item_id", "edits"])
@@ -203,9 +218,10 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08)
     ship_package(docs.sparkSession)
     for probes in _passes(benchmark, edit_share):
         def run(batches, probes=probes):
+            table = gram_table(probes.grams)
             for batch in batches:
                 clean = np.ones(batch.num_rows, dtype=bool)
-                clean[[text for text, _, _ in leaked_items(*text_buffers(batch.column("text")), probes)]] = False
+                clean[[text for text, _, _ in leaked_items(*text_buffers(batch.column("text")), probes, table)]] = False
                 yield batch.filter(pa.array(clean))
         docs = docs.mapInArrow(run, docs.schema)
     return docs

@@ -111,6 +111,31 @@ def test_empty_table_has_no_duplicates(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_banded_alignment_equals_a_full_table():
+    draw = random.Random(8)
+    for _ in range(3000):
+        band = draw.randint(0, 5)
+        pattern, region = ("".join(draw.choices("abc", k=draw.randint(*size))) for size in ((1, 14), (0, 22)))
+        if draw.random() < 0.7:
+            region = region[:4] + pattern[:5] + pattern[5 + draw.randint(0, 2):] + region[4:8]
+        row = [0] * (len(region) + 1)
+        for i, p in enumerate(pattern, 1):
+            last, row = row, [i]
+            for j, r in enumerate(region, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (p != r)))
+        as_bytes = lambda text: np.frombuffer(text.encode(), np.uint8)
+        found = decontaminate.edit_distance(as_bytes(pattern), as_bytes(region), band)
+        assert found == min(row) if min(row) <= band else found > band
+
+
+def test_an_item_cut_off_at_the_start_of_the_first_text_is_found():
+    item = words(5, 50)
+    probes = decontaminate.make_probes([(1, item)], 0.08)
+    texts = pa.array([item[6:], item[6:]])
+    found = decontaminate.leaked_items(*text_blocks.text_buffers(texts), probes, decontaminate.gram_table(probes.grams))
+    assert [text for text, _, _ in found] == [0, 1]
+
+
 @pytest.mark.parametrize("edits", [0, 5])
 def test_benchmark_passages_are_found(spark, edits):
     item = words(1, 30)
@@ -130,7 +155,7 @@ def test_quotes_and_short_items_are_found():
     probes = decontaminate.make_probes([(1, item), (2, item[:200]), (3, "What is rho?"), (4, "pi")], 0.08)
     quotes = [f"{words(k, 50, 'one two three')} {item[k:k + 82]} {words(k, 50, 'four five')}" for k in range(0, 118, 3)]
     texts = [*quotes, "So: what is RHO", "what is rhombic", "spin what", "is rho pi"]
-    found = decontaminate.leaked_items(*text_blocks.text_buffers(pa.array(texts)), probes)
+    found = decontaminate.leaked_items(*text_blocks.text_buffers(pa.array(texts)), probes, decontaminate.gram_table(probes.grams))
     n = len(quotes)
     assert [(t, i) for t, i, _ in found] == [(t, i) for t in range(n) for i in (1, 2)] + [(n, 3), (n + 3, 4)]
 
