@@ -53,16 +53,14 @@ class WordTokens:
             self.known, self.older = {"": b""}, self.known
         known, older = self.known, self.older
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        parts = list(map(known.get, words))
-        if None in parts:
-            unknown = {word for word, part in zip(words, parts) if part is None}
+        unknown = set(words).difference(known)
+        if unknown:
             known.update((word, older[word]) for word in unknown & older.keys())
             new = [word for word in unknown if word not in known]
             for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 found = coded.ids
                 known[word] = pack(f"<{len(found)}I", *found)
-            parts = map(known.__getitem__, words)
-        return np.frombuffer(b"".join(parts), "<u4")
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
 
 
 @cache

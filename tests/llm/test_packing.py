@@ -14,7 +14,7 @@ from panelspark.llm import packing
 
 FILE = "$TOKENIZER_DIR/word_bpe_49k.json"
 TEXTS = [None, "", "  ", "one", "Don't stop, 12 times!\n\tNow", "x" * 3000, "Ünïcode 語 🙂  end next é ΑΣ ",
-         "<|endoftext|> stays one token", "a\x0bb\x1cc\r\nd", "many words here " * 700]
+         "<|endoftext|> stays one token", "a\x0bb\x1cc\r\nd", "Ab, aB. ÀÉ. !, x!. ., ß. ªº, İstanbul, ΑΣ, é. ", "many words here " * 700]
 
 
 def test_pieces_equal_a_plain_tokenization(spark):
