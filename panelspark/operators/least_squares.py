@@ -5,6 +5,11 @@ make the design singular, so Cholesky-based solvers fail and iterative ones stop
 The cross-products of ``[1 X y]`` are accumulated per partition with NumPy (Arrow batches) and
 summed by matrix row, so the driver receives one matrix whatever the number of rows and
 partitions. Fitted values are unique even when coefficients are not.
+
+A category with very many members, such as the reporting unit, would make that matrix grow with
+the square of its members. Its indicators exclude each other, so their own cross-products are a
+diagonal: without an L1 penalty each of them is eliminated where its sums lie, and only the
+matrix of the other features reaches the driver.
 """
 
 from __future__ import annotations
@@ -24,6 +29,91 @@ from panelspark.session import ship_package
 
 # Singular values below this fraction of the largest are treated as zero.
 RCOND = 1e-10
+LINES = "line int, cells array<double>"
+
+
+def unit_range(df: DataFrame, features: str, prefix: str) -> tuple[int, int]:
+    """First slot and number of the features whose names start with ``prefix``; (0, 0) if there are none."""
+    named = df.schema[features].metadata.get("ml_attr", {}).get("attrs", {})
+    slots = [a["idx"] for group in named.values() for a in group if a.get("name", "").startswith(prefix)]
+    return (min(slots), len(slots)) if slots else (0, 0)
+
+
+def unit_sums(df: DataFrame, features: str, label: str, start: int, units: int, others: int) -> DataFrame:
+    """Cross-products of ``z = [1, other features, y]`` as rows (line, cells).
+
+    Lines from 0 on are the rows of ``z'z``; after them comes, for each indicator that occurs, the
+    sum of ``z`` over its rows.
+    """
+    vector = F.unwrap_udt(F.col(features))
+    every = F.sequence(F.lit(0), F.size(vector["values"]) - 1)
+    rows = df.filter(F.col(label).isNotNull()).select(
+        vector["values"].alias("x"), F.coalesce(vector["indices"], every).alias("slots"),
+        F.col(label).cast("double").alias("y"))
+
+    def partial(batches):
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            row = np.repeat(np.arange(len(pdf)), pdf["slots"].str.len())
+            slot, x = np.concatenate(pdf["slots"].to_list()), np.concatenate(pdf["x"].to_list())
+            inside = (slot >= start) & (slot < start + units)
+            z = np.zeros((len(pdf), others + 2))
+            z[:, 0], z[:, -1] = 1, pdf["y"]
+            z[row[~inside], 1 + slot[~inside] - units * (slot[~inside] >= start + units)] = x[~inside]
+            there = inside & (x != 0)
+            found, place = np.unique(slot[there] - start, return_inverse=True)
+            sums = np.zeros((len(found), z.shape[1]))
+            np.add.at(sums, place, z[row[there]])
+            yield pd.DataFrame({"line": [*range(z.shape[1]), *(found + z.shape[1])], "cells": [*(z.T @ z), *sums]})
+
+    return add_lines(rows.mapInPandas(partial, LINES), others + 2)
+
+
+def add_lines(lines: DataFrame, width: int) -> DataFrame:
+    """Sum the parts of each line; tasks add up theirs before anything is shuffled."""
+    return lines.groupBy("line").agg(F.array(*[F.sum(F.get("cells", F.lit(i))) for i in range(width)]).alias("cells"))
+
+
+def solve_by_unit(lines: DataFrame, others: int, units: int, l2_total: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Coefficients of the other features and of the indicators, and the intercept.
+
+    Minimizes ``sum(r^2) + l2_total * |w|^2``. For an indicator with n rows whose sums are b, the
+    best coefficient is ``(b_y - b_x.w) / (n + l2_total)``, which leaves normal equations without it.
+    """
+    width = others + 2
+
+    def eliminate(batches):
+        total = np.zeros((width, width))
+        for pdf in batches:
+            if len(pdf):
+                b = np.stack(pdf["cells"].to_numpy())
+                total += (b / (b[:, :1] + l2_total)).T @ b
+        yield pd.DataFrame({"line": range(width), "cells": list(total)})
+
+    def matrix(rows: DataFrame) -> np.ndarray:
+        found = sorted(rows.collect(), key=lambda r: r["line"])
+        return np.array([r["cells"] for r in found]).reshape(-1, width)
+
+    products = matrix(lines.filter(F.col("line") < width))
+    if not len(products):
+        raise ValueError("no rows with a label to fit")
+    n = products[0, 0]
+    by_unit = lines.filter(F.col("line") >= width)
+    taken = matrix(add_lines(by_unit.mapInPandas(eliminate, LINES), width))
+    left = (products - taken if len(taken) else products) / n
+    # If every row has an unpenalized indicator, these already span the intercept and nothing is left of it.
+    free = left[0] / left[0, 0] if left[0, 0] > RCOND else np.zeros(width)
+    left = left - np.outer(left[:, 0], free)
+    w = solve_penalized(left[1:-1, 1:-1], left[1:-1, -1], 0.0, l2_total / n)
+    intercept = float(free[-1] - free[1:-1] @ w)
+    known = F.array(*[F.lit(float(c)) for c in (-intercept, *-w, 1.0)])
+    rest = F.aggregate(F.zip_with("cells", known, lambda a, b: a * b), F.lit(0.0), lambda total, v: total + v)
+    of_unit = np.zeros(units)
+    for r in by_unit.select((F.col("line") - width).alias("unit"),
+                            (rest / (F.col("cells")[0] + l2_total)).alias("w")).collect():
+        of_unit[r["unit"]] = r["w"]
+    return w, of_unit, intercept
 
 
 class _HasCoefficients(Params):
@@ -71,20 +161,31 @@ def solve_penalized(gram: np.ndarray, xty: np.ndarray, l1: float, l2: float) ->
 
 class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable,
                    DefaultParamsWritable):
-    """Minimizes ``sum(r^2)/(2n) + l1*|w|_1 + (l2 + l2Total/n)*|w|^2/2`` with a free intercept."""
+    """Minimizes ``sum(r^2)/(2n) + l1*|w|_1 + (l2 + l2Total/n)*|w|^2/2`` with a free intercept.
+
+    ``unitPrefix`` names the indicators of the category with the most members by the start of their
+    feature names. It is used where ``l1`` and ``l2`` are 0.
+    """
 
     l1 = Param(Params._dummy(), "l1", "weight of the absolute coefficients", TypeConverters.toFloat)
     l2 = Param(Params._dummy(), "l2", "weight of the squared coefficients", TypeConverters.toFloat)
     l2Total = Param(Params._dummy(), "l2Total", "as l2, for the sum over all rows", TypeConverters.toFloat)
+    unitPrefix = Param(Params._dummy(), "unitPrefix", "start of the names of the largest category's indicators",
+                       TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, featuresCol="features", labelCol="value", predictionCol="prediction", l1=0.0, l2=0.0, l2Total=0.0):
+    def __init__(self, *, featuresCol="features", labelCol="value", predictionCol="prediction", l1=0.0, l2=0.0, l2Total=0.0,
+                 unitPrefix=""):
         super().__init__()
         self._set(**self._input_kwargs)
-        self._setDefault(l1=0.0, l2=0.0, l2Total=0.0)
+        self._setDefault(l1=0.0, l2=0.0, l2Total=0.0, unitPrefix="")
 
     def _fit(self, df: DataFrame) -> "LeastSquaresModel":
         feats, label = self.getFeaturesCol(), self.getLabelCol()
+        prefix, penalized = self.getOrDefault("unitPrefix"), self.getOrDefault("l1") or self.getOrDefault("l2")
+        start, units = unit_range(df, feats, prefix) if prefix and not penalized else (0, 0)
+        if units:
+            return self._fit_by_unit(df, start, units)
         rows = df.select(vector_to_array(F.col(feats)).alias("x"), F.col(label).cast("double").alias("y")) \
                  .filter(F.col("y").isNotNull())
 
@@ -101,8 +202,7 @@ class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Def
             return pd.DataFrame({"line": lines["line"][:1], "cells": [np.sum(lines["cells"].to_list(), axis=0)]})
 
         ship_package(df.sparkSession)
-        schema = "line int, cells array<double>"
-        lines = rows.mapInPandas(partial, schema).groupBy("line").applyInPandas(add, schema).collect()
+        lines = rows.mapInPandas(partial, LINES).groupBy("line").applyInPandas(add, LINES).collect()
         if not lines:
             raise ValueError("no rows with a label to fit")
         products = np.array([r["cells"] for r in sorted(lines, key=lambda r: r["line"])])
@@ -111,8 +211,20 @@ class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Def
         spread = products[1:, 1:] / n - np.outer(mean, mean)
         w = solve_penalized(spread[:-1, :-1], spread[:-1, -1], self.getOrDefault("l1"),
                             self.getOrDefault("l2") + self.getOrDefault("l2Total") / n)
-        model = LeastSquaresModel(featuresCol=feats, labelCol=label, predictionCol=self.getPredictionCol())
-        model._set(coefficientList=[float(b) for b in w], interceptValue=float(mean[-1] - mean[:-1] @ w))
+        return self._model(w, mean[-1] - mean[:-1] @ w)
+
+    def _fit_by_unit(self, df: DataFrame, start: int, units: int) -> "LeastSquaresModel":
+        ship_package(df.sparkSession)
+        others = df.schema[self.getFeaturesCol()].metadata["ml_attr"]["num_attrs"] - units
+        lines = unit_sums(df, self.getFeaturesCol(), self.getLabelCol(), start, units, others).persist()
+        w, of_unit, intercept = solve_by_unit(lines, others, units, self.getOrDefault("l2Total"))
+        lines.unpersist()
+        return self._model(np.concatenate([w[:start], of_unit, w[start:]]), intercept)
+
+    def _model(self, w: np.ndarray, intercept: float) -> "LeastSquaresModel":
+        model = LeastSquaresModel(featuresCol=self.getFeaturesCol(), labelCol=self.getLabelCol(),
+                                  predictionCol=self.getPredictionCol())
+        model._set(coefficientList=[float(b) for b in w], interceptValue=float(intercept))
         return model
 
 
@@ -133,7 +245,9 @@ class LeastSquaresModel(Model, HasFeaturesCol, HasLabelCol, HasPredictionCol, _H
         return self.getOrDefault("interceptValue")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        w = F.array(*[F.lit(float(c)) for c in self.getOrDefault("coefficientList")])
-        x = vector_to_array(F.col(self.getFeaturesCol()))
-        dot = F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+        # One literal whatever the number of coefficients; only the slots a row fills are visited.
+        w = F.split(F.lit(",".join(map(repr, self.getOrDefault("coefficientList")))), ",").cast("array<double>")
+        x = F.unwrap_udt(F.col(self.getFeaturesCol()))
+        slots = F.coalesce(x["indices"], F.sequence(F.lit(0), F.size(x["values"]) - 1))
+        dot = F.aggregate(F.zip_with(slots, x["values"], lambda i, v: F.get(w, i) * v), F.lit(0.0), lambda acc, v: acc + v)
         return df.withColumn(self.getPredictionCol(), dot + F.lit(self.intercept))

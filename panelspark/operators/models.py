@@ -25,6 +25,8 @@ MAX_TREE_DEPTH = 30
 # Forest depth when none is given: deep enough for monthly panels, and it keeps the per-level
 # node statistics (trees x nodes x features x bins) small enough for a few passes per level.
 DEFAULT_FOREST_DEPTH = 8
+# Indicators of the reporting unit, the one category that grows with the data.
+UNIT_FEATURES = "geo__vec_"
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,9 @@ def regressor(candidate: Candidate, label: str = TARGET):
     p = candidate.params
     common = {"featuresCol": "features", "labelCol": label, "predictionCol": "prediction"}
     if candidate.name == "linear":
-        return LeastSquares(**common)
+        return LeastSquares(unitPrefix=UNIT_FEATURES, **common)
     if candidate.name == "ridge":
-        return LeastSquares(l2Total=p.get("alpha", 1.0), **common)
+        return LeastSquares(l2Total=p.get("alpha", 1.0), unitPrefix=UNIT_FEATURES, **common)
     if candidate.name == "lasso":
         return LeastSquares(l1=p.get("alpha", 0.001), **common)
     if candidate.name == "elastic_net":

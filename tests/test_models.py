@@ -71,6 +71,31 @@ def test_least_squares_matches_lstsq_on_a_singular_design(planted):
     assert np.allclose(pred, want, rtol=1e-8, atol=1e-8)
 
 
+@pytest.mark.parametrize("name, alpha", [("ridge", 1.0), ("linear", 0.0)])
+def test_fits_by_unit_equal_the_closed_form(planted, name, alpha):
+    """Indicators of ``geo`` are eliminated one by one; a second category makes the design singular."""
+    rows = planted.withColumn("geo", F.concat("g", (F.col("id") % 17).cast("string"))).withColumn(
+        "h", F.when(F.col("id") % 5 > 2, "p").otherwise("q"))
+    model = fit_model(rows, Candidate(name, {"alpha": alpha}), numeric=["x1", "x2"], categorical=["g", "geo", "h"])
+    x, y, pred = _design(model, rows)
+    xc, yc = x - x.mean(0), y - y.mean()
+    w = np.linalg.pinv(xc.T @ xc + alpha * np.eye(x.shape[1]), rcond=1e-10) @ xc.T @ yc
+    assert x.shape[1] == 2 + 3 + 51 + 2
+    assert np.allclose(pred, xc @ w + y.mean(), rtol=1e-7, atol=1e-7)
+    if alpha:
+        assert np.allclose(model.stages[-1].coefficients.toArray(), w, atol=1e-7)
+
+
+def test_nine_thousand_units_fit_without_their_square(spark):
+    """Made-up stays: each unit has its own level; 9,000 squared doubles would be 650 MB on the driver."""
+    rows = spark.range(36000).select(
+        F.concat(F.lit("u"), F.col("id") % 9000).alias("geo"), (F.col("id") % 7).cast("double").alias("x"),
+        ((F.col("id") % 9000) + 10.0 * (F.col("id") % 7)).alias("value"))
+    model = fit_model(rows, Candidate("linear"), numeric=["x"], categorical=["geo"])
+    worst = score(model, rows).agg(F.max(F.abs(F.col("prediction") - F.col("value")))).first()[0]
+    assert worst < 1e-5
+
+
 def _lasso_objective(x, y, w, b, alpha, l1_ratio):
     r = y - b - x @ w
     return (r @ r) / (2 * len(y)) + alpha * l1_ratio * np.abs(w).sum() + alpha * (1 - l1_ratio) / 2 * (w @ w)
