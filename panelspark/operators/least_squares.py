@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.session import ship_package
@@ -245,9 +245,14 @@ class LeastSquaresModel(Model, HasFeaturesCol, HasLabelCol, HasPredictionCol, _H
         return self.getOrDefault("interceptValue")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        # One literal whatever the number of coefficients; only the slots a row fills are visited.
+        parts = F.transform(self.parts(F.col(self.getFeaturesCol())), lambda p: p["part"])
+        total = F.aggregate(parts, F.lit(0.0), lambda acc, v: acc + v)
+        return df.withColumn(self.getPredictionCol(), total + F.lit(self.intercept))
+
+    def parts(self, features: Column) -> Column:
+        """Array of (slot, part): what each filled slot of a feature vector adds to the prediction."""
+        # One literal whatever the number of coefficients.
         w = F.split(F.lit(",".join(map(repr, self.getOrDefault("coefficientList")))), ",").cast("array<double>")
-        x = F.unwrap_udt(F.col(self.getFeaturesCol()))
+        x = F.unwrap_udt(features)
         slots = F.coalesce(x["indices"], F.sequence(F.lit(0), F.size(x["values"]) - 1))
-        dot = F.aggregate(F.zip_with(slots, x["values"], lambda i, v: F.get(w, i) * v), F.lit(0.0), lambda acc, v: acc + v)
-        return df.withColumn(self.getPredictionCol(), dot + F.lit(self.intercept))
+        return F.zip_with(slots, x["values"], lambda i, v: F.struct(i.alias("slot"), (F.get(w, i) * v).alias("part")))

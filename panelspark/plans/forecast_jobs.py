@@ -9,9 +9,9 @@ from panelspark.operators import forecast as fc
 from panelspark.operators.direction import fit_direction_classifier, predict_direction
 from panelspark.operators.features import direction_features, seasonal_decomposition
 from panelspark.operators.evaluation import run_parallel, walk_forward_folds
-from panelspark.operators.models import Candidate, fit_model
+from panelspark.operators.models import Candidate, fit_model, score
 from panelspark.operators.series_ridge import RIDGE_FEATURES, ridge_baseline_forecast
-from panelspark.operators.trends import slice_panel
+from panelspark.operators.trends import shock_recovery, slice_panel
 from panelspark.plans.model_jobs import MODEL_COLUMNS, saved_model_path
 from panelspark.plans.panel_sql import PANEL_CTE
 from panelspark.plans.profile_jobs import panel
@@ -157,29 +157,93 @@ def _ridge(rows, alpha):
     return fit_model(rows.filter(F.col("value").isNotNull()), Candidate("ridge", {"alpha": alpha}))
 
 
-def forecast_backtest_job(spark, data_dir, splits=5, horizon=12, alpha=1.0, output=None):
-    """How far forecasts made at several past dates missed, per date and months ahead, beside the naive forecast.
+def _backtest(spark, rows, splits, horizon, alpha, out):
+    """Forecasts made at the end of each fold's training months, written to ``out``, one folder per fold.
 
     Each fold's model and histories end with its training months, so later values cannot reach a
-    forecast. The folds do not depend on each other and run side by side; their forecasts are
-    written to ``output``, one folder per fold.
+    forecast. The folds do not depend on each other and run side by side.
     """
-    rows = panel(spark, data_dir, (*MODEL_COLUMNS, *HISTORY_COLUMNS)).persist()
     ends = {r["fold"]: r["train_to"] for r in walk_forward_folds(rows.filter(F.col("value").isNotNull()), splits).collect()}
-    out = output or job_output(spark, "forecast_backtest")
 
     def forecast(fold):
         past = rows.filter(F.col("period") <= F.lit(ends[fold]))
         fc.recursive_forecast(_ridge(past, alpha), past, horizon).write.parquet(f"{out}/fold={fold}")
 
     run_parallel([lambda fold=fold: forecast(fold) for fold, end in ends.items() if end is not None])
-    scores = fc.score_forecasts(spark.read.parquet(out), rows, ("fold", "step")) if any(ends.values()) else \
-        spark.createDataFrame([], "fold int, step int, n bigint, mae double, mae_naive double")
+    if any(ends.values()):
+        return spark.read.parquet(out)
+    return spark.createDataFrame([], "resid string, sector string, geo string, step int, period date, prediction double, fold int")
+
+
+def forecast_backtest_job(spark, data_dir, splits=5, horizon=12, alpha=1.0, output=None):
+    """How far forecasts made at several past dates missed, per date and months ahead, beside the naive forecast.
+
+    The forecasts are written to ``output``, one folder per fold.
+    """
+    rows = panel(spark, data_dir, (*MODEL_COLUMNS, *HISTORY_COLUMNS)).persist()
+    made = _backtest(spark, rows, splits, horizon, alpha, output or job_output(spark, "forecast_backtest"))
+    scores = fc.score_forecasts(made, rows, ("fold", "step"))
     every = spark.range(1, splits + 1).select(F.col("id").cast("int").alias("fold"), F.explode(
         F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     return every.join(scores, ["fold", "step"], "left").select("fold", "step", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mae", "mae_naive")
 
 
+def forecast_intervals_job(spark, data_dir, level=0.8, splits=5, horizon=12, alpha=1.0, output=None):
+    """Forecasts of every series with bands as wide as the misses of its own forecasts from past dates.
+
+    Written to ``output``/forecast; the plain forecasts lie in ``output``/ahead, the past ones in ``output``/past.
+    """
+    rows = panel(spark, data_dir, (*MODEL_COLUMNS, *HISTORY_COLUMNS)).persist()
+    out = output or job_output(spark, "forecast_intervals")
+    if rows.filter(F.col("value").isNotNull()).isEmpty():
+        return spark.createDataFrame([], "resid string, sector string, geo string, step int, period date, "
+                                         "prediction double, lower double, upper double, n bigint")
+    past = fc.with_actuals(_backtest(spark, rows, splits, horizon, alpha, f"{out}/past"), rows)
+    fc.recursive_forecast(_ridge(rows, alpha), rows, horizon).write.parquet(f"{out}/ahead")
+    fc.forecast_bands(spark.read.parquet(f"{out}/ahead"), past, level).write.parquet(f"{out}/forecast")
+    return spark.read.parquet(f"{out}/forecast")
+
+
+def forecast_explanation_job(spark, data_dir, horizon=12, alpha=1.0):
+    """How much each feature moves every forecast away from the average number of stays."""
+    rows = panel(spark, data_dir, (*MODEL_COLUMNS, *HISTORY_COLUMNS)).persist()
+    fitted = rows.filter(F.col("value").isNotNull())
+    if fitted.isEmpty():
+        return spark.createDataFrame([], "resid string, sector string, geo string, step int, feature string, "
+                                         "contribution double, base double, prediction double")
+    model = _ridge(rows, alpha)
+    return fc.explain_forecasts(model, fitted, rows, fc.recursive_forecast(model, rows, horizon))
+
+
+def model_drift_job(spark, data_dir, start="2023-01-01", alpha=1.0, output=None):
+    """Monthly error of a model saved before ``start`` beside one refitted on everything before each month.
+
+    The model is saved to ``output``/model and scores as reloaded from there; the errors are written
+    to ``output``/errors.
+    """
+    rows = panel(spark, data_dir, MODEL_COLUMNS).filter(F.col("value").isNotNull()).persist()
+    out = output or job_output(spark, "model_drift")
+    schema = "period date, n bigint, mae_saved double, mae_fresh double"
+    first = F.lit(start).cast("date")
+    before, later = rows.filter(F.col("period") < first), rows.filter(F.col("period") >= first)
+    if before.isEmpty():
+        return spark.createDataFrame([], schema)
+    _ridge(before, alpha).save(f"{out}/model")
+    saved = PipelineModel.load(f"{out}/model")
+    months = [r[0] for r in later.groupBy("period").count().orderBy("period").select("period").collect()]
+    error = F.avg(F.abs(F.col("prediction") - F.col("value")))
+
+    def refit(month):
+        model = saved if month == months[0] else _ridge(rows.filter(F.col("period") < F.lit(month)), alpha)
+        return month, score(model, rows.filter(F.col("period") == F.lit(month))).agg(error).first()[0]
+
+    fresh = spark.createDataFrame(run_parallel([lambda month=month: refit(month) for month in months]),
+                                  "period date, mae_fresh double")
+    score(saved, later).groupBy("period").agg(F.count("*").alias("n"), error.alias("mae_saved")).join(fresh, "period") \
+        .select("period", "n", "mae_saved", "mae_fresh").write.parquet(f"{out}/errors")
+    return spark.read.parquet(f"{out}/errors")
+
+
 def season_outlook_job(spark, data_dir, horizon=12, alpha=1.0, output=None):
     """Season totals per reporting unit of the year ahead, forecast by ridge, beside the same season a year before."""
     rows = panel(spark, data_dir, (*MODEL_COLUMNS, *HISTORY_COLUMNS)).persist()
@@ -187,3 +251,24 @@ def season_outlook_job(spark, data_dir, horizon=12, alpha=1.0, output=None):
     ahead = fc.recursive_forecast(_ridge(rows, alpha), rows, horizon)
     fc.season_totals(rows, ahead).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def shock_recovery_job(spark, data_dir, base_year=2019):
+    """How far every series fell in the shock interval, what was lost, and when the base year's level returned."""
+    return shock_recovery(panel(spark, data_dir, ("value",), by_series=True), base_year)
+
+
+SHOCK_RECOVERY_SQL = f"""
+WITH {PANEL_CTE},
+c AS (SELECT p.resid, p.sector, p.geo, p.period, p.value AS v, b.value AS b,
+        year(p.period) * 12 + month(p.period) AS m, p.period <= DATE '2023-04-01' AS inside
+      FROM panel p JOIN panel b ON p.resid = b.resid AND p.sector = b.sector AND p.geo = b.geo
+        AND year(b.period) = 2019 AND month(b.period) = month(p.period)
+      WHERE p.period >= DATE '2020-03-01' AND p.value IS NOT NULL AND b.value IS NOT NULL),
+y AS (SELECT *, period >= DATE '2021-02-01' AND sum(v) OVER w >= sum(b) OVER w AS back FROM c
+      WINDOW w AS (PARTITION BY resid, sector, geo ORDER BY m RANGE BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT resid, sector, geo, count(*) FILTER (WHERE inside) AS months, sum(b - v) FILTER (WHERE inside) AS lost,
+  arg_min(period, (v / b, period)) FILTER (WHERE inside AND b > 0) AS low_period,
+  min(v / b) FILTER (WHERE inside AND b > 0) AS low_ratio, min(period) FILTER (WHERE back) AS recovered
+FROM y GROUP BY resid, sector, geo HAVING count(*) FILTER (WHERE inside) > 0
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from panelspark.session import job_output
 from panelspark.streaming.cells_totals import current_totals, start_totals
 from panelspark.streaming.cube_stream import current_cells, start_cube_stream
+from panelspark.streaming.revisions import revision_alerts, start_revision_alerts
 
 
 def cells_stream_totals_job(spark, data_dir, output: str | None = None):
@@ -29,3 +30,10 @@ def cube_stream_ingest_job(spark, data_dir, output: str | None = None):
     out = output or job_output(spark, "cube_stream_ingest")
     start_cube_stream(spark, data_dir, out, file_pattern="cube_docs.parquet").awaitTermination()
     return current_cells(spark, out)
+
+
+def revision_alerts_job(spark, data_dir, output: str | None = None):
+    """An alert for every published count that a later load moved by more than two percent."""
+    out = output or job_output(spark, "revision_alerts")
+    start_revision_alerts(spark, data_dir, out, file_pattern="stay_cells.parquet").awaitTermination()
+    return revision_alerts(spark, out)
