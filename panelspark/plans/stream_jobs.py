@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from panelspark.session import job_output
+from panelspark.sources.panel import stream_path
 from panelspark.streaming.cells_totals import current_totals, start_totals
 from panelspark.streaming.cube_stream import current_cells, start_cube_stream
 from panelspark.streaming.revisions import revision_alerts, start_revision_alerts
@@ -11,7 +12,7 @@ from panelspark.streaming.revisions import revision_alerts, start_revision_alert
 def cells_stream_totals_job(spark, data_dir, output: str | None = None):
     """Monthly totals per reporting unit from the cell loads processed as a stream to completion."""
     out = output or job_output(spark, "cells_stream_totals")
-    start_totals(spark, data_dir, out, file_pattern="stay_cells.parquet").awaitTermination()
+    start_totals(spark, stream_path(data_dir, "stay_cells"), out, file_pattern="*").awaitTermination()
     return current_totals(spark, out)
 
 
@@ -28,12 +29,12 @@ SELECT geo, period, coalesce(sum(v), 0)::DOUBLE AS total, count(v)::BIGINT AS ce
 def cube_stream_ingest_job(spark, data_dir, output: str | None = None):
     """The current cell table from cube documents processed as a stream to completion."""
     out = output or job_output(spark, "cube_stream_ingest")
-    start_cube_stream(spark, data_dir, out, file_pattern="cube_docs.parquet").awaitTermination()
+    start_cube_stream(spark, stream_path(data_dir, "cube_docs"), out, file_pattern="*").awaitTermination()
     return current_cells(spark, out)
 
 
 def revision_alerts_job(spark, data_dir, output: str | None = None):
     """An alert for every published count that a later load moved by more than two percent."""
     out = output or job_output(spark, "revision_alerts")
-    start_revision_alerts(spark, data_dir, out, file_pattern="stay_cells.parquet").awaitTermination()
+    start_revision_alerts(spark, stream_path(data_dir, "stay_cells"), out, file_pattern="*").awaitTermination()
     return revision_alerts(spark, out)

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from panelspark.operators.isolation import flag_isolation_forest
+from panelspark.plans.ingest_jobs import cube_ingest_job
+from panelspark.plans.stream_jobs import cells_stream_totals_job, cube_stream_ingest_job, revision_alerts_job
 from panelspark.sources.cells import current_cells
 from panelspark.sources.cube import ingest_cubes
 from panelspark.streaming.cells_totals import current_totals, start_totals
@@ -80,3 +82,25 @@ def test_streamed_cubes_equal_the_batch_ingest(spark, sf_small, tmp_path):
     a = sorted(tuple(r) for r in streamed_cells(spark, out).select(*key).collect())
     b = sorted(tuple(r) for r in batch.select(*key).collect())
     assert a == b
+
+
+def _as_folders(spark, source: str, folder: str, *tables: str) -> str:
+    """Copies of tables of one file each as folders of several part files."""
+    for table in tables:
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def _same_rows(a, b) -> bool:
+    return sorted(map(repr, a.collect())) == sorted(map(repr, b.collect())) != []
+
+
+def test_cell_streams_read_tables_of_several_files(spark, sf_tiny, tmp_path):
+    parts = _as_folders(spark, sf_tiny, str(tmp_path), "stay_cells")
+    for job in (cells_stream_totals_job, revision_alerts_job):
+        assert _same_rows(job(spark, parts), job(spark, sf_tiny))
+
+
+def test_cube_stream_reads_tables_of_several_files(spark, sf_small, tmp_path):
+    parts = _as_folders(spark, sf_small, str(tmp_path), "cube_docs")
+    assert _same_rows(cube_stream_ingest_job(spark, parts), cube_ingest_job(spark, sf_small))
