@@ -63,8 +63,10 @@ def validate_documents(docs: DataFrame) -> DataFrame:
     dims_ok = F.forall(
         F.zip_with(p["id"], p["size"], lambda d, s: F.coalesce(_category_count(p, d) == s, F.lit(False))),
         lambda ok: ok)
-    offsets_ok = F.forall(F.col("entries"), lambda e: F.coalesce(
-        (e["offset"] >= 0) & (e["offset"] < total), F.lit(False)))
+    # Spark may parse the body anew wherever a filter uses ``total``, so it stays out of what runs for every offset.
+    offsets = F.transform("entries", lambda e: F.coalesce(e["offset"], F.lit(-1)))
+    offsets_ok = (F.size(offsets) == 0) | F.coalesce(
+        (F.array_min(offsets) >= 0) & (F.array_max(offsets) < total), F.lit(False))
     reason = (
         F.when(~F.col("_json_ok") | p["id"].isNull() | p["size"].isNull(), F.lit("body is not a JSON-stat dataset"))
         .when(F.size(p["id"]) != F.size(p["size"]), F.lit("id and size differ in length"))
@@ -131,8 +133,13 @@ def latest_fetch(valid: DataFrame) -> DataFrame:
                     F.col("w.doc_id").alias("doc_id")))
 
 
-def ingest_cubes(docs: DataFrame):
-    """Decode the latest valid fetch of every request.
+def check_documents(docs: DataFrame) -> DataFrame:
+    """Keys of every document and the ``reason`` for which it is rejected, if any; kept for several uses."""
+    return validate_documents(docs).select("doc_id", "dataset", "request", "fetched_at", "reason").persist()
+
+
+def ingest_cubes(docs: DataFrame, checked: DataFrame | None = None):
+    """Decode the latest valid fetch of every request; ``checked`` is ``check_documents(docs)`` if known.
 
     Returns ``(cells, quarantine)``: the cell rows (with ``dataset``, ``request`` and
     ``fetched_at`` for later merges) and the rejected documents with their reason.
@@ -143,9 +150,7 @@ def ingest_cubes(docs: DataFrame):
     the winners are decoded.
     """
     docs = docs.select("doc_id", "dataset", "request", "fetched_at", "body")
-    light = (validate_documents(docs)
-             .select("doc_id", "dataset", "request", "fetched_at", "reason")
-             .persist())
+    light = check_documents(docs) if checked is None else checked
     quarantine = light.filter(F.col("reason").isNotNull())
     winners = latest_fetch(light.filter(F.col("reason").isNull())).select("doc_id")
     kept = validate_documents(docs.join(winners, "doc_id", "left_semi"))

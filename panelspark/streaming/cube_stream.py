@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.sources.cube import CELL_COLUMNS, ingest_cubes, latest_fetch, validate_documents
+from panelspark.sources.cube import CELL_COLUMNS, check_documents, ingest_cubes, latest_fetch
 
 DOCS_SCHEMA = "doc_id bigint, dataset string, request string, fetched_at timestamp, body string"
 
@@ -28,12 +28,13 @@ def start_cube_stream(spark: SparkSession, source_dir: str, output: str, file_pa
 
     def write_batch(batch: DataFrame, batch_id: int):
         batch = batch.persist()
-        cells, quarantine = ingest_cubes(batch)
-        checked = validate_documents(batch).filter(F.col("reason").isNull())
-        checked.select("doc_id", "dataset", "request", "fetched_at").write.mode("overwrite") \
+        checked = check_documents(batch)
+        cells, quarantine = ingest_cubes(batch, checked)
+        checked.filter(F.col("reason").isNull()).select("doc_id", "dataset", "request", "fetched_at").write.mode("overwrite") \
             .parquet(f"{output}/fetches/batch={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
         cells.write.mode("overwrite").parquet(f"{output}/cells/batch={batch_id}")
+        checked.unpersist()
         batch.unpersist()
 
     writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{output}/checkpoint")
