@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pytest
 
-from panelspark.operators import outliers, profile, transforms
+from pyspark.sql import functions as F
+
+from panelspark.operators import outliers, profile, quantiles, transforms
 
 VALUES = [1.0, 2.0, 3.0, 4.0, 100.0]
 
@@ -176,3 +178,14 @@ def test_strongest_features_of_a_group_without_negative_correlations(spark):
     grouped = spark.createDataFrame([("s", "g", "v", "b", 0.5), ("s", "g", "a", "v", 0.5), ("s", "g", "v", "c", None), ("s", "g", "a", "b", -1.0)],
                                     "grouping string, grp string, x string, y string, corr double")
     assert [tuple(r) for r in profile.strongest_features(grouped, "v").collect()] == [("s", "g", "a", 0.5, None, None)]
+
+
+def test_quantiles_of_long_columns_are_exact(spark, monkeypatch):
+    n = 250_000
+    df = spark.range(n).select(F.when(F.col("id") % 7 > 0, F.pmod(F.hash("id"), F.lit(1_000_003)) / 7).alias("a"),
+                               F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.col("id").cast("double")).alias("b"))
+    monkeypatch.setattr(quantiles, "exact_quantiles", None)  # two passes have to do
+    got = quantiles.quantile_rows(df, ["a", "b"], (0.0, 0.25, 0.5, 1.0))
+    values = df.toPandas()
+    for c in ("a", "b"):
+        np.testing.assert_allclose(got[c], values[c].quantile([0.0, 0.25, 0.5, 1.0]), rtol=1e-12)
