@@ -147,6 +147,14 @@ def test_exact_quantiles_with_narrowing_rounds_and_ties(spark):
             assert np.allclose(np.array(r["q"]), want, rtol=1e-12, atol=0)
 
 
+def test_yeo_johnson_search_reads_a_summary_that_does_not_grow_with_the_rows(spark):
+    df = spark.range(30_000).select((F.pmod(F.col("id") * 7919, F.lit(30_000)) / 100 - 90).alias("x"))
+    u, n = transforms.binned_logs(df, {"x": (-90.0, 209.99)})["x"]
+    assert n.sum() == 30_000 and len(n) <= transforms.BINS + 1
+    x = np.arange(30_000) / 100 - 90
+    assert np.isclose(u @ n, (np.sign(x) * np.log1p(np.abs(x))).sum())
+
+
 def test_yeo_johnson_exponent_is_not_bounded(spark):
     x = np.repeat(np.arange(2012.0, 2026.0), np.arange(190, 218, 2))
     df = spark.createDataFrame([(float(v),) for v in x], "x double")
