@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import evaluation as ev
 from panelspark.operators import forecast as fc
+from panelspark.operators.least_squares import solve_l1_by_unit, solve_penalized
 from panelspark.operators.models import Candidate, coefficient_ranking, fit_model, score
 from panelspark.operators.preprocess import ModeImputer, NumericPreparer, encoding_pipeline
 from panelspark.plans import model_jobs
@@ -96,6 +97,29 @@ def test_nine_thousand_units_fit_without_their_square(spark):
     assert worst < 1e-5
 
 
+def test_nine_thousand_units_fit_with_an_l1_penalty(spark):
+    """Made-up stays as above. The penalty moves the level of a unit by at most alpha times all rows over its own."""
+    rows = spark.range(36000).select(
+        F.concat(F.lit("u"), F.col("id") % 9000).alias("geo"), (F.col("id") % 7).cast("double").alias("x"),
+        ((F.col("id") % 9000) + 10.0 * (F.col("id") % 7)).alias("value"))
+    model = fit_model(rows, Candidate("lasso", {"alpha": 0.001}), numeric=["x"], categorical=["geo"])
+    worst = score(model, rows).agg(F.max(F.abs(F.col("prediction") - F.col("value")))).first()[0]
+    assert 0 < worst < 0.001 * 36000 / 4 * 1.01
+
+
+@pytest.mark.parametrize("l1,l2", [(0.05, 0.0), (0.5, 0.5), (0.001, 0.0)])
+def test_l1_fits_by_unit_equal_those_of_the_whole_matrix(l1, l2):
+    rng = np.random.default_rng(3)
+    unit = rng.integers(0, 40, 2000)
+    x = np.column_stack([rng.normal(size=(2000, 3)), np.eye(3)[unit % 3]])
+    y = 5 + x @ [3, 0, -1, 2, 0, 0] + rng.normal(0, 2, 40)[unit] + rng.normal(size=2000)
+    z, every = np.column_stack([np.ones(2000), x, y]), np.column_stack([x, np.eye(40)[unit]])
+    w, of_unit, intercept = solve_l1_by_unit(z.T @ z, np.eye(40)[unit].T @ z, l1, l2)
+    centred = every - every.mean(0)
+    want = y.mean() + centred @ solve_penalized(centred.T @ centred / 2000, centred.T @ y / 2000, l1, l2)
+    assert np.allclose(intercept + x @ w + of_unit[unit], want, rtol=1e-5, atol=1e-6)
+
+
 def _lasso_objective(x, y, w, b, alpha, l1_ratio):
     r = y - b - x @ w
     return (r @ r) / (2 * len(y)) + alpha * l1_ratio * np.abs(w).sum() + alpha * (1 - l1_ratio) / 2 * (w @ w)
