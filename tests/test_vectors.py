@@ -1,4 +1,4 @@
-"""Encoded vectors as flat arrays, and the sums that linear fits take from them."""
+"""Encoded vectors as flat arrays, and the sums that linear fits and trees take from them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.ml.linalg import Vectors
 
 from panelspark.operators.least_squares import unit_sums
+from panelspark.operators.trees import Layout, Tree
 from panelspark.operators.vectors import flat
 
 
@@ -31,3 +32,17 @@ def test_sums_by_unit_equal_those_of_the_full_matrix(spark):
     expected = np.vstack([z.T @ z, x[:, 1:4].T @ z])
     assert sorted(found) == list(range(7))
     assert np.allclose([found[k] for k in range(7)], expected)
+
+
+def test_codes_are_kept_by_column_in_two_bytes():
+    layout = Layout(np.array([0, 1, 1, 1, 2, 2]), 1, [np.array([0.0, 10.0])])
+    slots = pa.array([[0, 2], [0, 1, 5], [4]], pa.list_(pa.int32()))
+    values = pa.array([[5.0, 1.0], [20.0, 1.0, 1.0], [1.0]], pa.list_(pa.float64()))
+    codes = layout.codes(values, slots)
+    assert codes.dtype == np.uint16 and codes.tolist() == [[1, 2, 0], [1, 0, 3], [2, 1, 0]]  # 3 and 2: no member
+    tree = Tree()
+    code = layout.code[2]
+    tree.split(np.array([0]), np.array([1]), code - 1, code, np.array([0.0]), np.array([1.0]))
+    tree.depth = 1
+    assert tree.value[tree.leaves(codes, layout)].tolist() == [1.0, 0.0, 0.0]
+    assert tree.leaves(codes, layout, np.array([2, 0])).tolist() == [1, 2]
